@@ -1,0 +1,16 @@
+"""Broadcast only what has a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it as is.
+
+    Meant for parameter tables (keyword and word lists); counting them is a small
+    job. Beyond the bound the planner keeps its own (shuffle) strategy.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
