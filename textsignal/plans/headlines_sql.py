@@ -200,3 +200,12 @@ SELECT edition, day, train_edition, train_day, jaccard, train_label AS predictio
 FROM nearest
 QUALIFY row_number() OVER (PARTITION BY edition, day ORDER BY train_day, train_edition) = 1
 """
+
+VOCABULARY_SIZE_SQL = HEADLINE_TOKENS_CTE + """
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM frequent) AS lexicon_words,
+       (SELECT CAST(count(*) AS BIGINT) FROM vocab) AS vocabulary_words,
+       (SELECT CAST(count(DISTINCT id) AS BIGINT) FROM forum_posts
+        WHERE title IS NOT NULL
+          AND (contains(lower(title), 'sp500') OR contains(lower(title), 's&p500')))
+         AS matching_threads
+"""
