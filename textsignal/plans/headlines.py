@@ -16,6 +16,8 @@ from textsignal.operators import lexicon as lx
 from textsignal.operators import metrics
 from textsignal.operators import similarity as sim
 from textsignal.operators.threads import matching_thread_ids
+from textsignal.plans.ingest import split_headlines
+from textsignal.session import run_dir
 from textsignal.sources.tables import read_table
 
 KEY = ["edition", "day"]
@@ -217,3 +219,74 @@ def jaccard_first_tie(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest-day prediction with one neighbour: the earliest tied training document."""
     sets = _word_sets(_tokens(spark, folder))
     return sim.nearest_first(sets, sim.grid_size(spark))
+
+
+# ---------------------------------------------------------------- whole jobs
+
+
+def run_word_score_job(spark: SparkSession, headlines: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Quarantine bad rows, fit and write the lexicon, write test predictions and accuracy.
+
+    Tables written below ``out``: quarantine, lexicon (word, up, down, total,
+    score), predictions and accuracy. The written lexicon is read back to score
+    the test documents, so its training aggregation runs once.
+    """
+    _, rejected = split_headlines(headlines)
+    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    tokens = hl.tokens(headlines)
+    lexicon = _lexicon(tokens).select("word", "up", "down", "total", "score")
+    lexicon.write.mode("errorifexists").parquet(f"{out}/lexicon")
+    lexicon = spark.read.parquet(f"{out}/lexicon")
+    scored = lx.token_scores(hl.test_tokens(tokens), lexicon)
+    preds = lx.predict(lx.document_scores(scored, KEY)).select(
+        *KEY, "label", "score", "prediction"
+    )
+    preds.write.mode("errorifexists").parquet(f"{out}/predictions")
+    preds = spark.read.parquet(f"{out}/predictions")
+    metrics.accuracy(preds).write.mode("errorifexists").parquet(f"{out}/accuracy")
+    return {
+        "predictions": preds,
+        "lexicon": lexicon,
+        "accuracy": spark.read.parquet(f"{out}/accuracy"),
+        "quarantine": spark.read.parquet(f"{out}/quarantine"),
+    }
+
+
+def headline_word_score_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole word-score job; returns the test predictions it wrote."""
+    out = run_dir(spark, "headline_word_score")
+    return run_word_score_job(spark, _headlines(spark, folder), out)["predictions"]
+
+
+def run_nearest_day_job(spark: SparkSession, headlines: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write the indexed vocabulary, the nearest-day predictions and their accuracy below ``out``."""
+    tokens = hl.tokens(headlines)
+    vocab = sim.vocabulary_index(sim.class_vocabulary(hl.train_tokens(tokens)))
+    vocab.write.mode("errorifexists").parquet(f"{out}/vocabulary")
+    vocab = spark.read.parquet(f"{out}/vocabulary")
+    pairs = sim.nearest(sim.word_sets(tokens, vocab), sim.grid_size(spark))
+    preds = pairs.select(
+        *KEY,
+        "train_edition",
+        "train_day",
+        "jaccard",
+        F.col("train_label").alias("prediction"),
+        "label",
+    )
+    preds.write.mode("errorifexists").parquet(f"{out}/predictions")
+    preds = spark.read.parquet(f"{out}/predictions")
+    accuracy = sim.pair_accuracy(
+        preds.withColumn("correct", F.col("prediction") == F.col("label"))
+    ).select("pairs", "correct", "accuracy")
+    accuracy.write.mode("errorifexists").parquet(f"{out}/accuracy")
+    return {
+        "predictions": preds,
+        "vocabulary": vocab,
+        "accuracy": spark.read.parquet(f"{out}/accuracy"),
+    }
+
+
+def headline_nearest_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole nearest-day job; returns the nearest pairs with prediction and label."""
+    out = run_dir(spark, "headline_nearest_day")
+    return run_nearest_day_job(spark, _headlines(spark, folder), out)["predictions"]

@@ -209,3 +209,12 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM frequent) AS lexicon_words,
           AND (contains(lower(title), 'sp500') OR contains(lower(title), 's&p500')))
          AS matching_threads
 """
+
+HEADLINE_WORD_SCORE_JOB_SQL = HEADLINE_TOKENS_CTE + """
+SELECT edition, day, label, score, prediction FROM predictions
+"""
+
+HEADLINE_NEAREST_DAY_JOB_SQL = HEADLINE_TOKENS_CTE + """
+SELECT edition, day, train_edition, train_day, jaccard, train_label AS prediction, label
+FROM nearest
+"""
