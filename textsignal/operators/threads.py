@@ -65,38 +65,53 @@ def clean_posts(posts: DataFrame, move: str = "sp500") -> DataFrame:
     )
 
 
-def topic_rows(
-    posts: DataFrame,
-    keywords: Sequence[str] = INDEX_KEYWORDS,
-    move: str = "sp500",
-    strip: bool = True,
-) -> DataFrame:
-    """Usable rows of matching threads, one per comment, ready to be joined into days.
-
-    Matching ids are found on all rows before any row is dropped, so a thread whose
-    only titled row has no comment still counts. Columns: date_stock, move, ts (the
-    timestamp), _c0 and comment (lowercased, punctuation stripped when ``strip``).
-    Copies of a row are not removed here; ``daily_documents`` collapses them.
-    """
-    ids = matching_thread_ids(posts, keywords)
-    rows = posts.where(
+def usable_rows(posts: DataFrame, move: str = "sp500") -> DataFrame:
+    """Rows with a comment, a move that is neither NULL nor NaN, and a timestamp."""
+    return posts.where(
         F.col("comment").isNotNull()
         & usable_double(F.col(move))
         & F.col("timestamp").isNotNull()
     )
-    selected = thread_rows(rows, ids)
+
+
+def shape_topic_rows(rows: DataFrame, move: str = "sp500", strip: bool = True) -> DataFrame:
+    """date_stock, move, ts, _c0, id and comment (lowercased, punctuation stripped when ``strip``)."""
     comment = F.lower(F.col("comment"))
     if strip:
         comment = strip_punctuation(comment)
-    return selected.select(
+    return rows.select(
         utc_date(F.col("timestamp")).alias("date_stock"),
         F.col(move).alias("move"),
         F.col("timestamp").alias("ts"),
         "_c0",
+        "id",
         comment.alias("comment"),
     )
 
 
+def topic_rows(
+    posts: DataFrame,
+    keywords: Sequence[str] = INDEX_KEYWORDS,
+    move: str = "sp500",
+    strip: bool = True,
+) -> DataFrame:
+    """Usable rows of matching threads, one per comment, ready to be joined into days.
+
+    Matching ids are found on all rows before any row is dropped, so a thread whose
+    only titled row has no comment still counts. Columns: date_stock, move, ts (the
+    timestamp), _c0, id and comment (lowercased, punctuation stripped when ``strip``).
+    Copies of a row are not removed here; ``daily_documents`` collapses them.
+    """
+    ids = matching_thread_ids(posts, keywords)
+    selected = thread_rows(usable_rows(posts, move), ids)
+    return shape_topic_rows(selected, move, strip)
+
+
+def label_documents(docs: DataFrame) -> DataFrame:
+    """date_stock, move, label (1 if move > 0) and comment of daily documents."""
+    return docs.select(*DAY_KEY, direction_label(F.col("move")).alias("label"), "comment")
+
+
 def daily_documents(rows: DataFrame, sep: str = " ") -> DataFrame:
     """One document per (date_stock, move): comments joined by ``sep`` in (ts, _c0) order.
 
@@ -117,8 +132,7 @@ def topic_corpus(
     posts: DataFrame, keywords: Sequence[str] = INDEX_KEYWORDS, move: str = "sp500"
 ) -> DataFrame:
     """Labelled daily documents: date_stock, move, label (1 if move > 0), comment."""
-    docs = daily_documents(topic_rows(posts, keywords, move))
-    return docs.select(*DAY_KEY, direction_label(F.col("move")).alias("label"), "comment")
+    return label_documents(daily_documents(topic_rows(posts, keywords, move)))
 
 
 def clean_keywords(keywords: DataFrame) -> DataFrame:
