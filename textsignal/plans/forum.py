@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from textsignal.functions.dates import utc_date
 from textsignal.functions.text import strip_punctuation as strip, word_tokens
 from textsignal.operators import threads as th
+from textsignal.operators.bloom import BloomSpec, build, might_contain
 from textsignal.session import run_dir
 from textsignal.sources.tables import read_table
 
@@ -135,3 +136,11 @@ def posts_by_day(posts: DataFrame) -> DataFrame:
     """Distinct dated rows with their UTC day (helper for daily joins)."""
     rows = th.distinct_posts(posts).where(F.col("timestamp").isNotNull())
     return rows.withColumn("date_stock", utc_date(F.col("timestamp")))
+
+
+def bloom_thread_filter(spark: SparkSession, folder: str, fpp: float = 1e-9) -> DataFrame:
+    """Rows of threads passing a Bloom filter of the index-matching thread ids."""
+    posts = _posts(spark, folder)
+    ids = th.matching_thread_ids(posts)
+    spec = BloomSpec.for_keys(ids.count(), fpp)
+    return might_contain(th.distinct_posts(posts), "id", build(ids, "id", spec), spec)

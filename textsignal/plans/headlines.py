@@ -15,6 +15,7 @@ from textsignal.operators import headlines as hl
 from textsignal.operators import lexicon as lx
 from textsignal.operators import metrics
 from textsignal.operators import similarity as sim
+from textsignal.operators.lsh import nearest_candidates
 from textsignal.operators.threads import matching_thread_ids
 from textsignal.plans.ingest import split_headlines
 from textsignal.session import run_dir
@@ -290,3 +291,8 @@ def headline_nearest_day_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whole nearest-day job; returns the nearest pairs with prediction and label."""
     out = run_dir(spark, "headline_nearest_day")
     return run_nearest_day_job(spark, _headlines(spark, folder), out)["predictions"]
+
+
+def jaccard_lsh(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate nearest training document per test document by MinHash LSH."""
+    return nearest_candidates(_word_sets(_tokens(spark, folder)))
