@@ -46,9 +46,12 @@ def document_terms(docs: DataFrame, key: Sequence[str], text: str = "comment", n
 
     ``ngram=2`` counts adjacent pairs of the stop-word-filtered tokens instead.
     """
-    tokens = filtered_tokens(F.col(text))
-    terms = tokens if ngram == 1 else bigrams(tokens)
-    exploded = docs.select(*key, F.explode(terms).alias("term"))
+    if ngram == 1:
+        # Exploding first lets the stop-word test compile to a hash-set lookup per token.
+        exploded = docs.select(*key, F.explode(word_tokens(F.col(text))).alias("term"))
+        exploded = exploded.where(~F.col("term").isin(*ENGLISH_STOP_WORDS))
+    else:
+        exploded = docs.select(*key, F.explode(bigrams(filtered_tokens(F.col(text)))).alias("term"))
     return exploded.groupBy(*key, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
