@@ -35,6 +35,11 @@ def store_batch(batch: DataFrame, store: str, epoch_id: int, partition_by: str |
     writer.parquet(f"{store}/epoch={epoch_id}")
 
 
+def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a store (or one batch of it) with its known schema, so an empty one reads as empty."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def rewrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace only the partitions of ``path`` that ``df`` holds rows for."""
     (

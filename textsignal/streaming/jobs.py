@@ -20,6 +20,7 @@ from textsignal.session import run_dir
 from textsignal.streaming.common import (
     distinct_values,
     file_stream,
+    read_store,
     rewrite_partitions,
     run_to_end,
     store_batch,
@@ -75,12 +76,17 @@ def start_tweet_daily_counts(tweets: DataFrame, out: str, checkpoint: str) -> St
     )
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        store_batch(batch, store, epoch_id, partition_by="day")
-        days = distinct_values(batch, "day")
-        if not days:
-            return
-        stored = batch.sparkSession.read.parquet(store).where(F.col("day").isin(days))
-        rewrite_partitions(daily_post_counts(stored), f"{out}/daily", "day")
+        batch = batch.persist()
+        try:
+            days = distinct_values(batch, "day")
+            if not days:
+                return
+            store_batch(batch, store, epoch_id, partition_by="day")
+            stored = read_store(batch.sparkSession, store, batch.schema)
+            stored = stored.where(F.col("day").isin(days))
+            rewrite_partitions(daily_post_counts(stored), f"{out}/daily", "day")
+        finally:
+            batch.unpersist()
 
     return (
         rows.writeStream.foreachBatch(apply)
@@ -112,19 +118,23 @@ def start_topic_corpus(posts: DataFrame, out: str, checkpoint: str) -> Streaming
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        usable = th.shape_topic_rows(th.usable_rows(batch))
-        store_batch(usable, rows_store, epoch_id, partition_by="date_stock")
-        store_batch(th.matching_thread_ids(batch), ids_store, epoch_id)
-        new_ids = spark.read.parquet(f"{ids_store}/epoch={epoch_id}").select("id")
-        stored = spark.read.parquet(rows_store)
-        days = set(distinct_values(spark.read.parquet(f"{rows_store}/epoch={epoch_id}"), "date_stock"))
-        days |= set(distinct_values(stored.join(new_ids, "id", "left_semi"), "date_stock"))
-        if not days:
-            return
-        ids = spark.read.parquet(ids_store).select("id").distinct()
-        touched = stored.where(F.col("date_stock").isin(list(days)))
-        docs = th.label_documents(th.daily_documents(th.thread_rows(touched, ids)))
-        rewrite_partitions(docs, f"{out}/documents", "date_stock")
+        batch = batch.persist()
+        try:
+            usable = th.shape_topic_rows(th.usable_rows(batch))
+            new_ids = th.matching_thread_ids(batch)
+            store_batch(usable, rows_store, epoch_id, partition_by="date_stock")
+            store_batch(new_ids, ids_store, epoch_id)
+            stored = read_store(spark, rows_store, usable.schema)
+            days = set(distinct_values(usable, "date_stock"))
+            days |= set(distinct_values(stored.join(new_ids, "id", "left_semi"), "date_stock"))
+            if not days:
+                return
+            ids = read_store(spark, ids_store, new_ids.schema).select("id").distinct()
+            touched = stored.where(F.col("date_stock").isin(list(days)))
+            docs = th.label_documents(th.daily_documents(th.thread_rows(touched, ids)))
+            rewrite_partitions(docs, f"{out}/documents", "date_stock")
+        finally:
+            batch.unpersist()
 
     return (
         posts.writeStream.foreachBatch(apply)
@@ -161,15 +171,19 @@ def start_headline_scoring(headlines: DataFrame, lexicon: DataFrame, out: str, c
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        store_batch(batch, store, epoch_id, partition_by="day")
-        days = distinct_values(spark.read.parquet(f"{store}/epoch={epoch_id}"), "day")
-        if not days:
-            return
-        stored = spark.read.parquet(store).where(F.col("day").isin(days)).drop("epoch", "day")
-        tokens = hl.test_tokens(hl.tokens(stored))
-        scored = lx.predict(lx.document_scores(lx.token_scores(tokens, lexicon), hl.DOC_KEY))
-        preds = scored.select(*hl.DOC_KEY, "label", "prediction", "correct")
-        rewrite_partitions(preds, f"{out}/predictions", "day")
+        batch = batch.persist()
+        try:
+            days = distinct_values(batch, "day")
+            if not days:
+                return
+            store_batch(batch, store, epoch_id, partition_by="day")
+            stored = read_store(spark, store, batch.schema).where(F.col("day").isin(days))
+            tokens = hl.test_tokens(hl.tokens(stored.drop("day")))
+            scored = lx.predict(lx.document_scores(lx.token_scores(tokens, lexicon), hl.DOC_KEY))
+            preds = scored.select(*hl.DOC_KEY, "label", "prediction", "correct")
+            rewrite_partitions(preds, f"{out}/predictions", "day")
+        finally:
+            batch.unpersist()
 
     return (
         rows.writeStream.foreachBatch(apply)
