@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,12 +28,20 @@ def file_stream(
     return reader.parquet(path)
 
 
+def month_of(day) -> F.Column:
+    """First day of the month: the partition key of stores and per-day result tables."""
+    return F.trunc(day, "month")
+
+
 def store_batch(batch: DataFrame, store: str, epoch_id: int, partition_by: str | None = None) -> None:
     """Write a micro-batch below ``store/epoch=<id>``; a replay of the same batch overwrites it."""
-    writer = batch.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{store}/epoch={epoch_id}")
+        # One task per partition value, so each value gets one file rather than one per task.
+        batch.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(
+            f"{store}/epoch={epoch_id}"
+        )
+    else:
+        batch.write.mode("overwrite").parquet(f"{store}/epoch={epoch_id}")
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -43,7 +52,8 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 def rewrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace only the partitions of ``path`` that ``df`` holds rows for."""
     (
-        df.write.mode("overwrite")
+        df.repartition(partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)

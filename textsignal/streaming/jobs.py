@@ -19,6 +19,7 @@ from textsignal.sources.tables import (
 from textsignal.session import run_dir
 from textsignal.streaming.common import (
     distinct_values,
+    month_of,
     file_stream,
     read_store,
     rewrite_partitions,
@@ -69,22 +70,28 @@ def daily_post_counts(posts: DataFrame) -> DataFrame:
 
 
 def start_tweet_daily_counts(tweets: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Keep ``out/daily`` equal to the daily counts over every post seen so far."""
+    """Keep ``out/daily`` equal to the daily counts over every post seen so far.
+
+    Posts are stored and counts rewritten by month: a batch recomputes the days of
+    every month it touches from all stored posts of those months.
+    """
     store = f"{out}/posts"
+    day = utc_date(F.col("created_at"))
     rows = tweets.select(
-        "tweet_id", utc_date(F.col("created_at")).alias("day"), "user_handle", "retweet_of"
+        "tweet_id", day.alias("day"), month_of(day).alias("month"), "user_handle", "retweet_of"
     )
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            days = distinct_values(batch, "day")
-            if not days:
+            months = distinct_values(batch, "month")
+            if not months:
                 return
-            store_batch(batch, store, epoch_id, partition_by="day")
+            store_batch(batch, store, epoch_id, partition_by="month")
             stored = read_store(batch.sparkSession, store, batch.schema)
-            stored = stored.where(F.col("day").isin(days))
-            rewrite_partitions(daily_post_counts(stored), f"{out}/daily", "day")
+            stored = stored.where(F.col("month").isin(months))
+            counts = daily_post_counts(stored).withColumn("month", month_of(F.col("day")))
+            rewrite_partitions(counts, f"{out}/daily", "month")
         finally:
             batch.unpersist()
 
@@ -110,9 +117,10 @@ def tweet_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 def start_topic_corpus(posts: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Keep ``out/documents`` equal to the labelled daily documents of all rows seen so far.
 
-    Each batch stores its usable rows (by day) and its matching thread ids. The
-    days to rebuild are the batch's own days plus every stored day of a thread
-    that starts matching in this batch (its title row may come after its comments).
+    Each batch stores its usable rows (by month) and its matching thread ids. The
+    months to rebuild are the batch's own months plus every stored month of a
+    thread that starts matching in this batch (its title row may come after its
+    comments); their documents are recomputed from all stored rows.
     """
     rows_store, ids_store = f"{out}/rows", f"{out}/ids"
 
@@ -121,18 +129,20 @@ def start_topic_corpus(posts: DataFrame, out: str, checkpoint: str) -> Streaming
         batch = batch.persist()
         try:
             usable = th.shape_topic_rows(th.usable_rows(batch))
+            usable = usable.withColumn("month", month_of(F.col("date_stock")))
             new_ids = th.matching_thread_ids(batch)
-            store_batch(usable, rows_store, epoch_id, partition_by="date_stock")
+            store_batch(usable, rows_store, epoch_id, partition_by="month")
             store_batch(new_ids, ids_store, epoch_id)
             stored = read_store(spark, rows_store, usable.schema)
-            days = set(distinct_values(usable, "date_stock"))
-            days |= set(distinct_values(stored.join(new_ids, "id", "left_semi"), "date_stock"))
-            if not days:
+            months = set(distinct_values(usable, "month"))
+            months |= set(distinct_values(stored.join(new_ids, "id", "left_semi"), "month"))
+            if not months:
                 return
             ids = read_store(spark, ids_store, new_ids.schema).select("id").distinct()
-            touched = stored.where(F.col("date_stock").isin(list(days)))
+            touched = stored.where(F.col("month").isin(list(months)))
             docs = th.label_documents(th.daily_documents(th.thread_rows(touched, ids)))
-            rewrite_partitions(docs, f"{out}/documents", "date_stock")
+            docs = docs.withColumn("month", month_of(F.col("date_stock")))
+            rewrite_partitions(docs, f"{out}/documents", "month")
         finally:
             batch.unpersist()
 
@@ -160,7 +170,8 @@ def start_headline_scoring(headlines: DataFrame, lexicon: DataFrame, out: str, c
 
     Rows with a bad date or label and training days are not stored. A second row
     for a document joins it (smallest label), so the documents a batch touches are
-    rescored from every stored row of theirs.
+    rescored from every stored row of theirs. Rows and predictions are kept by
+    month; a batch rescores every month it touches.
     """
     store = f"{out}/rows"
     rows = hl.with_day(headlines).where(
@@ -168,20 +179,22 @@ def start_headline_scoring(headlines: DataFrame, lexicon: DataFrame, out: str, c
         & F.col("label").isin(0, 1)
         & (F.col("day") >= F.lit(hl.SPLIT_DAY).cast("date"))
     )
+    rows = rows.withColumn("month", month_of(F.col("day")))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            days = distinct_values(batch, "day")
-            if not days:
+            months = distinct_values(batch, "month")
+            if not months:
                 return
-            store_batch(batch, store, epoch_id, partition_by="day")
-            stored = read_store(spark, store, batch.schema).where(F.col("day").isin(days))
-            tokens = hl.test_tokens(hl.tokens(stored.drop("day")))
+            store_batch(batch, store, epoch_id, partition_by="month")
+            stored = read_store(spark, store, batch.schema).where(F.col("month").isin(months))
+            tokens = hl.test_tokens(hl.tokens(stored.drop("day", "month")))
             scored = lx.predict(lx.document_scores(lx.token_scores(tokens, lexicon), hl.DOC_KEY))
             preds = scored.select(*hl.DOC_KEY, "label", "prediction", "correct")
-            rewrite_partitions(preds, f"{out}/predictions", "day")
+            preds = preds.withColumn("month", month_of(F.col("day")))
+            rewrite_partitions(preds, f"{out}/predictions", "month")
         finally:
             batch.unpersist()
 
