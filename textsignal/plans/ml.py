@@ -9,6 +9,8 @@ training documents only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from textsignal.operators import models as md
 from textsignal.operators import similarity as sim
 from textsignal.operators import threads as th
 from textsignal.operators.tuning import cross_validate
-from textsignal.session import run_dir
+from textsignal.session import ensure_checkpoint_dir, run_dir
 from textsignal.sources.tables import read_table
 
 DOC_KEY = ["date_stock", "move"]
@@ -73,6 +75,14 @@ def ngram_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _featurized(docs: DataFrame, ngram: int = 1):
+    """Fit the chain on training documents and apply it to all of them.
+
+    The documents are read several times (vocabulary, its cut, the transform), so
+    they are checkpointed once to the shared checkpoint folder: one row per day,
+    far smaller than the posts they come from.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    docs = docs.checkpoint(eager=True)
     chain = ft.fit_feature_chain(_train(docs), DOC_KEY, ngram=ngram)
     return chain, chain.transform(docs)
 
@@ -153,6 +163,7 @@ def _tuned(spark: SparkSession, docs: DataFrame, model_name: str):
     featurized = featurized.select(*DOC_KEY, "label", "side", "fold", "counts", "features")
     featurized = featurized.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        featurized.count()
         return cross_validate(model_name, _train(featurized), _test(featurized))
     finally:
         featurized.unpersist()
@@ -200,25 +211,32 @@ def run_classifier_suite(spark: SparkSession, docs: DataFrame, out: str) -> tupl
     chain.write().save(f"{out}/feature_chain")
     featurized = featurized.select(*DOC_KEY, "label", "side", "fold", "counts", "features")
     featurized = featurized.persist(StorageLevel.MEMORY_AND_DISK)
-    summaries, scores = [], []
+    featurized.count()
+    train, test = _train(featurized), _test(featurized)
+
+    def tune(name: str):
+        result = cross_validate(name, train, test)
+        result.best_model.write().save(f"{out}/models/{name}")
+        row = result.best_model.transform(test).agg(
+            F.count(F.lit(1)).alias("n"),
+            metrics.auc_hard_column().alias("auc_hard"),
+            F.try_divide(
+                F.count_if(F.col("label") == F.col("prediction")).cast("double"),
+                F.count(F.lit(1)).cast("double"),
+            ).alias("accuracy"),
+        ).first()
+        scores = [(name, result.param, float(v), f, s) for (v, f, s) in result.fold_scores]
+        return (name, row["n"], row["auc_hard"], row["accuracy"]), scores
+
     try:
-        train, test = _train(featurized), _test(featurized)
-        for name in md.MODELS:
-            result = cross_validate(name, train, test)
-            result.best_model.write().save(f"{out}/models/{name}")
-            scores += [(name, result.param, float(v), f, s) for (v, f, s) in result.fold_scores]
-            preds = result.best_model.transform(test)
-            row = preds.agg(
-                F.count(F.lit(1)).alias("n"),
-                metrics.auc_hard_column().alias("auc_hard"),
-                F.try_divide(
-                    F.count_if(F.col("label") == F.col("prediction")).cast("double"),
-                    F.count(F.lit(1)).cast("double"),
-                ).alias("accuracy"),
-            ).first()
-            summaries.append((name, row["n"], row["auc_hard"], row["accuracy"]))
+        # The five searches are independent: side by side they keep the executors busy
+        # while each small fit waits on its own jobs. The features are cached first.
+        with ThreadPoolExecutor(max_workers=len(md.MODELS)) as pool:
+            results = list(pool.map(tune, md.MODELS))
     finally:
         featurized.unpersist()
+    summaries = [summary for summary, _ in results]
+    scores = [score for _, model_scores in results for score in model_scores]
     summary = spark.createDataFrame(
         summaries, "model string, n_test bigint, auc_hard double, accuracy double"
     )
