@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,6 +50,14 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a job's result table; a stream that never produced a row gives an empty table."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def rewrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace only the partitions of ``path`` that ``df`` holds rows for."""
     (

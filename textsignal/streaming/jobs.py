@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from textsignal.functions.dates import utc_date
@@ -19,8 +20,9 @@ from textsignal.sources.tables import (
 from textsignal.session import run_dir
 from textsignal.streaming.common import (
     distinct_values,
-    month_of,
     file_stream,
+    month_of,
+    read_result,
     read_store,
     rewrite_partitions,
     run_to_end,
@@ -28,6 +30,36 @@ from textsignal.streaming.common import (
 )
 
 
+DAILY_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("posts", T.LongType()),
+        T.StructField("reposts", T.LongType()),
+        T.StructField("authors", T.LongType()),
+        T.StructField("month", T.DateType()),
+    ]
+)
+DOCUMENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("date_stock", T.DateType()),
+        T.StructField("move", T.DoubleType()),
+        T.StructField("label", T.IntegerType()),
+        T.StructField("comment", T.StringType()),
+        T.StructField("month", T.DateType()),
+    ]
+)
+PREDICTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("edition", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("label", T.IntegerType()),
+        T.StructField("prediction", T.IntegerType()),
+        T.StructField("correct", T.BooleanType()),
+        T.StructField("month", T.DateType()),
+    ]
+)
+
+
 # ---------------------------------------------------------------- forum ingest
 
 
@@ -54,7 +86,7 @@ def forum_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "forum_stream_ingest")
     stream = file_stream(spark, folder, FORUM_POSTS_SCHEMA, file_glob="forum_posts.parquet")
     run_to_end(start_forum_ingest(stream, f"{out}/table", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/table")
+    return read_result(spark, f"{out}/table", FORUM_POSTS_SCHEMA)
 
 
 # ---------------------------------------------------------------- daily post counts
@@ -108,7 +140,9 @@ def tweet_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "tweet_stream_daily_counts")
     stream = file_stream(spark, folder, TWEETS_SCHEMA, file_glob="tweets.parquet")
     run_to_end(start_tweet_daily_counts(stream, out, f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/daily").select("day", "posts", "reposts", "authors")
+    return read_result(spark, f"{out}/daily", DAILY_COUNTS_SCHEMA).select(
+        "day", "posts", "reposts", "authors"
+    )
 
 
 # ---------------------------------------------------------------- daily topic documents
@@ -159,7 +193,9 @@ def forum_stream_topic_corpus(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "forum_stream_topic_corpus")
     stream = file_stream(spark, folder, FORUM_POSTS_SCHEMA, file_glob="forum_posts.parquet")
     run_to_end(start_topic_corpus(stream, out, f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/documents").select("date_stock", "move", "label", "comment")
+    return read_result(spark, f"{out}/documents", DOCUMENTS_SCHEMA).select(
+        "date_stock", "move", "label", "comment"
+    )
 
 
 # ---------------------------------------------------------------- headline scoring
@@ -215,6 +251,6 @@ def headline_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     lexicon = spark.read.parquet(f"{out}/lexicon")
     stream = file_stream(spark, folder, HEADLINE_DAYS_SCHEMA, file_glob="headline_days.parquet")
     run_to_end(start_headline_scoring(stream, lexicon, out, f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/predictions").select(
+    return read_result(spark, f"{out}/predictions", PREDICTIONS_SCHEMA).select(
         "edition", "day", "label", "prediction", "correct"
     )
