@@ -19,7 +19,7 @@ from textsignal.operators.bloom import BloomSpec, build, might_contain
 from textsignal.session import run_dir
 from textsignal.sources.tables import read_table
 
-REFERENCE_DAY = "2022-05-04"
+DEFAULT_DAY = "2022-05-04"
 
 
 def _posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def post_topic_corpus_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_topic_corpus(_posts(spark, folder), f"{out}/daily_documents")
 
 
-def day_lookup(spark: SparkSession, folder: str, day: str = REFERENCE_DAY) -> DataFrame:
+def day_lookup(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """The topic documents of one day."""
     return topic_corpus(spark, folder).where(F.col("date_stock") == F.lit(day).cast("date"))
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the forum queries, over views named after the tables."""
+"""DuckDB SQL stating what the forum queries return, over views named after the tables."""
 
 from textsignal.functions.text import ENGLISH_STOP_WORDS
 

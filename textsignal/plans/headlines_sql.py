@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the headline queries, over a view named ``headline_days``.
+"""DuckDB SQL stating what the headline queries return, over a view named ``headline_days``.
 
 Each constant states what the query of the same name in ``plans.headlines`` returns.
 """

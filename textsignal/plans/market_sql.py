@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the price queries, over a view named ``price_quotes``."""
+"""DuckDB SQL stating what the price queries return, over a view named ``price_quotes``."""
 
 LATEST_BARS_CTE = """
 WITH latest AS (

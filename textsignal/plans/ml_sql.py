@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the exact classifier queries, over views named after the tables.
+"""DuckDB SQL stating what the exact classifier queries return, over views named after the tables.
 
 Naive Bayes is stated in closed form: log prior ln((N_c + 1) / (N + 2)) and term
 weight ln((n_cw + 1) / (n_c + |V|)), summed over a test document's term counts.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the sentiment queries, over views named after the tables."""
+"""DuckDB SQL stating what the sentiment queries return, over views named after the tables."""
 
 from textsignal.plans.forum_sql import FORUM_CTE
 from textsignal.plans.headlines_sql import HEADLINE_TOKENS_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the stream jobs: each must end equal to its batch counterpart."""
+"""DuckDB SQL stating what the stream jobs end with: each equals its batch counterpart."""
 
 from textsignal.plans.forum_sql import TOPIC_CORPUS_SQL
 from textsignal.plans.headlines_sql import LEXICON_PREDICT_SQL
