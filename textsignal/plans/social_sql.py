@@ -109,3 +109,44 @@ SELECT date_stock, move, label, score,
        (CASE WHEN score > 1e-9 THEN 1 ELSE 0 END) = label AS correct
 FROM post_scores
 """
+
+CASHTAG_SENTIMENT_MOVES_SQL = SENTIMENT_CTE + """,
+latest AS (
+  SELECT * FROM price_quotes
+  QUALIFY row_number() OVER (
+    PARTITION BY symbol, trade_date
+    ORDER BY fetched_at DESC, close DESC NULLS LAST, volume DESC, open DESC, high DESC, low DESC
+  ) = 1
+),
+changes AS (
+  SELECT symbol, trade_date,
+         100.0 * (close - lag(close) OVER w) / nullif(lag(close) OVER w, 0) AS change_pct
+  FROM latest WHERE close IS NOT NULL
+  WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+),
+post_polarity AS (
+  SELECT p.tweet_id, p.day, any_value(p.text) AS text,
+         CAST(coalesce(sum(l.is_pos), 0) AS BIGINT) AS positive,
+         CAST(coalesce(sum(l.is_neg), 0) AS BIGINT) AS negative
+  FROM tweet_posts p
+  LEFT JOIN tweet_tokens t ON t.tweet_id = p.tweet_id
+  LEFT JOIN lists l ON l.word = t.token
+  GROUP BY p.tweet_id, p.day
+),
+tagged AS (
+  SELECT day, positive, negative,
+         unnest(list_distinct(list_filter(regexp_extract_all(text, '\\$[A-Za-z]+'),
+                                          lambda t: regexp_full_match(t, '\\$[A-Z]{1,5}')))) AS cashtag
+  FROM post_polarity
+),
+per_tag AS (
+  SELECT day, cashtag, CAST(count(*) AS BIGINT) AS posts,
+         CAST(sum(positive) AS BIGINT) AS positive, CAST(sum(negative) AS BIGINT) AS negative
+  FROM tagged GROUP BY day, cashtag
+)
+SELECT t.day, t.cashtag, t.posts, t.positive, t.negative,
+       CASE WHEN t.positive + t.negative > 0
+            THEN CAST(t.positive - t.negative AS DOUBLE) / (t.positive + t.negative) END AS score,
+       c.change_pct
+FROM per_tag t LEFT JOIN changes c ON c.symbol = substr(t.cashtag, 2) AND c.trade_date = t.day
+"""
