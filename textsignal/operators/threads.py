@@ -107,6 +107,23 @@ def topic_rows(
     return shape_topic_rows(selected, move, strip)
 
 
+def unique_topic_rows(
+    posts: DataFrame, keywords: Sequence[str] = INDEX_KEYWORDS, move: str = "sp500"
+) -> DataFrame:
+    """Topic rows, one per ``_c0``, clustered by document (date_stock, move).
+
+    For counts per document without building the document string: comments are
+    joined with spaces, so counting tokens per row and summing per document gives
+    the document's counts. Rows are hash-partitioned by document once; collapsing
+    copies (same ``_c0``, identical rows) and any later per-document aggregate
+    reuse that partitioning.
+    """
+    rows = topic_rows(posts, keywords, move).repartition(*DAY_KEY)
+    return rows.groupBy(*DAY_KEY, "_c0").agg(
+        F.first("ts").alias("ts"), F.first("id").alias("id"), F.first("comment").alias("comment")
+    )
+
+
 def label_documents(docs: DataFrame) -> DataFrame:
     """date_stock, move, label (1 if move > 0) and comment of daily documents."""
     return docs.select(*DAY_KEY, direction_label(F.col("move")).alias("label"), "comment")

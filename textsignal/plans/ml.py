@@ -61,10 +61,14 @@ def fold_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, occurrences of each vocabulary term (terms in at least 2 training documents)."""
-    docs = documents(spark, folder)
-    terms = ft.document_terms(docs, DOC_KEY)
-    vocab = ft.vocabulary(ft.document_terms(_train(docs), DOC_KEY)).select("term")
+    """Per document, occurrences of each vocabulary term (terms in at least 2 training documents).
+
+    Counted from the documents' comment rows, so no day is held as one string.
+    """
+    rows = th.unique_topic_rows(read_table(spark, folder, "forum_posts"))
+    terms = ft.document_terms(rows, DOC_KEY)
+    train_terms = terms.where(split_side(F.col("date_stock")) == "train")
+    vocab = ft.vocabulary(train_terms).select("term")
     return terms.join(vocab, "term").select(*DOC_KEY, "term", "n")
 
 
