@@ -15,13 +15,17 @@ from textsignal.sources.tables import read_table
 DOC_KEY = ["date_stock", "move"]
 
 
-def distinctive_terms(docs: DataFrame, key: Sequence[str], k: int = 5) -> DataFrame:
+def distinctive_terms(
+    texts: DataFrame, key: Sequence[str], docs: DataFrame, k: int = 5
+) -> DataFrame:
     """Per document, its ``k`` terms with the highest tf-idf against all documents.
 
-    tf is the term's count in the document, idf = ln(documents / documents with
-    the term); stop words are left out. Ties go to the smaller term.
+    ``texts`` holds the text of each document (one or more rows per key), ``docs``
+    one row per document. tf is the term's count in the document, idf =
+    ln(documents / documents with the term); stop words are left out. Ties go to
+    the smaller term.
     """
-    terms = ft.document_terms(docs, key)
+    terms = ft.document_terms(texts, key)
     total = docs.select(F.count(F.lit(1))).scalar()
     spread = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weighted = terms.join(spread, "term").withColumn(
@@ -56,8 +60,10 @@ def move_rationale(spark: SparkSession, folder: str, days: Sequence[str] | None
     its up/down label, the five most distinctive terms of that day's index-thread
     comments and the three symbols that moved most that day.
     """
-    docs = th.topic_corpus(read_table(spark, folder, "forum_posts"))
-    terms = distinctive_terms(docs, DOC_KEY)
+    # Counted from comment rows clustered by day: no day is held as one string.
+    rows = th.unique_topic_rows(read_table(spark, folder, "forum_posts"))
+    docs = rows.select(*DOC_KEY).distinct().withColumn("label", th.direction_label(F.col("move")))
+    terms = distinctive_terms(rows, DOC_KEY, docs)
     movers = top_movers(read_table(spark, folder, "price_quotes")).withColumnRenamed(
         "trade_date", "date_stock"
     )
