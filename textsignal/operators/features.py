@@ -55,6 +55,24 @@ def document_terms(docs: DataFrame, key: Sequence[str], text: str = "comment", n
     return exploded.groupBy(*key, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
+def row_bigrams(rows: DataFrame, key: Sequence[str], order: Sequence[str], text: str = "comment") -> DataFrame:
+    """Bigram counts per document from its text rows, as if the rows were joined with spaces.
+
+    Bigrams inside each row, plus one across each row boundary: the last token of
+    the closest earlier row that has one, and this row's first token. The window
+    follows the document's row order and needs the rows clustered by ``key``.
+    """
+    tokens = rows.select(*key, *order, filtered_tokens(F.col(text)).alias("t"))
+    earlier = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    last_token = F.when(F.size("t") > 0, F.element_at("t", -1))
+    tokens = tokens.withColumn("_prev", F.last(last_token, ignorenulls=True).over(earlier))
+    previous = F.col("_prev")
+    boundary = F.when(previous.isNotNull() & (F.size("t") > 0), F.concat_ws(" ", previous, F.col("t")[0]))
+    grams = F.concat(F.array(boundary), bigrams(F.col("t")))
+    exploded = tokens.select(*key, F.explode(grams).alias("term")).where(F.col("term").isNotNull())
+    return exploded.groupBy(*key, "term").agg(F.count(F.lit(1)).alias("n"))
+
+
 def vocabulary(train_terms: DataFrame, min_df: int = MIN_DF, vocab_size: int = VOCAB_SIZE) -> DataFrame:
     """Terms in at least ``min_df`` training documents: (term, df, tf).
 

@@ -73,8 +73,13 @@ def count_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ngram_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, occurrences of each word bigram after stop-word removal."""
-    terms = ft.document_terms(documents(spark, folder), DOC_KEY, ngram=2)
+    """Per document, occurrences of each word bigram after stop-word removal.
+
+    Counted from the documents' comment rows in (time, row number) order, so no day
+    is held as one string.
+    """
+    rows = th.unique_topic_rows(read_table(spark, folder, "forum_posts"))
+    terms = ft.row_bigrams(rows, DOC_KEY, ["ts", "_c0"])
     return terms.select(*DOC_KEY, F.col("term").alias("ngram"), "n")
 
 
