@@ -7,7 +7,7 @@ method is McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,17 +71,20 @@ def labelled_sample(
 
 
 def per_share(sample: DataFrame, shares: int, work: Callable, key: str) -> list[np.ndarray]:
-    """Run ``work(texts, labels) -> array`` on ``shares`` disjoint parts; returns the arrays."""
+    """Run ``work(texts, labels) -> array`` on ``shares`` disjoint parts; returns the arrays.
 
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(parts)
-        if frames:
-            rows = pd.concat(frames)
-            result = work(rows["text"].tolist(), rows["label"].to_numpy(dtype=float))
-            yield pd.DataFrame({"result": [result.astype("<f4").tobytes()]})
+    The sample is bounded, so a share fits in a task, and there are never more results than shares.
+    """
+
+    def run(share: pd.DataFrame) -> pd.DataFrame:
+        rows = share.sort_values(["order", "text"])
+        result = work(rows["text"].tolist(), rows["label"].to_numpy(dtype=float))
+        return pd.DataFrame({"result": [result.astype("<f4").tobytes()]})
 
-    dealt = sample.repartition(shares, key).sortWithinPartitions(F.xxhash64(key), "text", "label")
-    rows = dealt.select("text", "label").mapInPandas(run, "result binary").collect()
+    dealt = sample.select("text", "label", F.xxhash64(key).alias("order")).groupBy(
+        F.pmod("order", F.lit(shares)).alias("share")
+    )
+    rows = dealt.applyInPandas(run, "result binary").collect()
     return [np.frombuffer(row.result, dtype="<f4") for row in rows]
 
 

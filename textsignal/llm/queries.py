@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.llm import language, quality, simhash, toxicity
+from textsignal.llm import decontamination, language, mixing, quality, simhash, toxicity
 from textsignal.sources.tables import read_table
 
 
@@ -49,3 +49,30 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_language(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("p"))
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that every document shares with benchmark items in runs of ten, and the items."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    matched = decontamination.benchmark_matches(docs, read_table(spark, folder, "benchmark"))
+    return matched.select(
+        "doc_id",
+        "benchmark.n_words",
+        "benchmark.n_hit",
+        F.size("benchmark.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("benchmark.items", ","), 256).alias("items_sha256"),
+        (F.col("benchmark.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 5, 2 and 1 in turn, takes from every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    mixed = mixing.mix_sources(docs, weights=(5.0, 2.0, 1.0))
+    return mixed.select(
+        "doc_id",
+        "mix.size",
+        "mix.source_size",
+        "mix.target",
+        (F.col("mix.size") * F.col("mix.repeats")).alias("taken"),
+    )
