@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.llm import decontamination, language, mixing, quality, simhash, toxicity
+from textsignal.llm import (
+    decontamination,
+    language,
+    licences,
+    mixing,
+    quality,
+    secret_scan,
+    simhash,
+    topk,
+    toxicity,
+    warc,
+)
+from textsignal.session import run_dir
 from textsignal.sources.tables import read_table
 
 
@@ -76,3 +88,67 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         "mix.target",
         (F.col("mix.size") * F.col("mix.repeats")).alias("taken"),
     )
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and positions of the secrets in every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    ratios = secret_scan.fit_randomness(secret_scan.labelled_tokens(docs))
+    found = secret_scan.find_secrets(docs, ratios)
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"] == kind)
+
+    by_rule = F.filter("secrets", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select(
+        "doc_id",
+        *[
+            F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+            for kind in ("assign", "access", "hex", secret_scan.RANDOM)
+        ],
+        F.sha2(_joined(by_rule), 256).alias("base_sha256"),
+        _joined(F.col("secrets")).alias("spans"),
+    )
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, each payload once, and list the records read back."""
+    pages = read_table(spark, folder, "pages")
+    prefix = "urn:page:"
+    path = run_dir(spark, "page_archives")
+    warc.register_warc(spark)
+    records = warc.as_records(pages, "page_id", "url", F.col("html"), prefix)
+    records.write.format("warc").mode("append").save(path)
+    stored = spark.read.format("warc").load(path)
+
+    def page_of(record: str) -> Column:
+        return F.replace(F.col(record), F.lit(prefix)).try_cast("long")
+
+    return stored.select(
+        page_of("record_id").alias("page_id"),
+        F.coalesce(F.length("payload"), F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        page_of("refers_to").alias("refers_to"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors, by whole-number inner product, of every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), topk.quantised(F.col("embedding"), 1024).alias("weights")
+    )
+    found = topk.exact_top_k(vectors, F.col("id") % 100 == 0, k=10)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences that a document, or a line of it, consists of."""
+    docs = read_table(spark, folder, "documents")
+    return licences.find_licences(docs, licences.known_licences(spark))

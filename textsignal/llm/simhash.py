@@ -22,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,9 +176,15 @@ def drop_near_duplicates(
     Of rows that repeat a key one stays. Documents with a null key cannot be told apart and stay.
     """
     groups = near_duplicate_groups(docs, shingle, max_distance, text, key)
-    chosen = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    first = Window.partitionBy(key).orderBy(F.col(key))
-    kept = docs.join(chosen, key, "left_semi").withColumn("_copy", F.row_number().over(first))
-    return (
-        kept.where("_copy = 1").drop("_copy").unionByName(docs.where(F.col(key).isNull()))
+    # Few ids go and fewer repeat, so the texts are matched to these small tables in place.
+    per_key = groups.groupBy(key).agg(
+        F.min("component_id").alias("component_id"), F.count("*").alias("rows")
     )
+    dropped = stored(per_key.where(F.col(key) != F.col("component_id")).select(key), "simhash_dropped")
+    repeated = stored(
+        per_key.where((F.col(key) == F.col("component_id")) & (F.col("rows") > 1)).select(key),
+        "simhash_repeated",
+    )
+    single = docs.join(dropped.unionByName(repeated), key, "left_anti")
+    first = docs.join(repeated, key, "left_semi").dropDuplicates([key])
+    return single.unionByName(first).select(*docs.columns)
