@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from textsignal.llm import logistic
 from textsignal.llm.characters import Characters, chunked, mixed
 
-BITS = 20
+BITS = 18
 #: Labelled texts to learn from, at most about this many.
 TRAINING_TEXTS = 10_000
 SHARES = 4

@@ -16,7 +16,7 @@ from textsignal.llm import logistic
 from textsignal.llm.characters import GAP, Characters, chunked
 
 SIZES = (3, 4, 5, 6)
-BITS = 20
+BITS = 18
 #: Labelled texts to learn from, at most about this many.
 TRAINING_TEXTS = 8_000
 SHARES = 4
@@ -79,7 +79,7 @@ def fit_toxicity(
     label: str = "toxic",
     key: str = "doc_id",
     training_texts: int = TRAINING_TEXTS,
-    ftrl: logistic.Ftrl = logistic.Ftrl(alpha=0.1, l1=3.0),
+    ftrl: logistic.Ftrl = logistic.Ftrl(alpha=0.3, l1=3.0),
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks 0 or 1, about ``training_texts`` of them.
 
