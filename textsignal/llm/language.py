@@ -152,10 +152,12 @@ def fit_language(
     totals = counts.groupBy("n", "lang").agg(F.sum("count").alias("total")).toPandas()
     languages = sorted(totals["lang"].unique())
     tables = {}
+    if not languages:
+        return LanguageModel(languages, tables)
     for n in range(LONGEST + 1):
         of_size = counts.where(F.col("n") == n).groupBy("hash")
         frequent = (
-            of_size.pivot("lang", languages or [UNKNOWN])
+            of_size.pivot("lang", languages)
             .agg(F.sum("count"))
             .orderBy(F.desc(_row_sum(languages)), "hash")
             .limit(table_size)
