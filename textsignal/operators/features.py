@@ -73,10 +73,10 @@ def row_bigrams(rows: DataFrame, key: Sequence[str], order: Sequence[str], text:
     return exploded.groupBy(*key, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
-def vocabulary(train_terms: DataFrame, min_df: int = MIN_DF, vocab_size: int = VOCAB_SIZE) -> DataFrame:
+def vocabulary(train_terms: DataFrame, min_df: int = MIN_DF, vocab_size: int | None = VOCAB_SIZE) -> DataFrame:
     """Terms in at least ``min_df`` training documents: (term, df, tf).
 
-    When more than ``vocab_size`` terms qualify, only the ``vocab_size`` with the
+    With ``vocab_size`` None all of them stay. When more than ``vocab_size`` terms qualify, only the ``vocab_size`` with the
     most occurrences stay, ties at the cut broken by term. The cut is read from the
     histogram of occurrence counts (one row per distinct count, far fewer than
     terms): every term above the cut count is kept, and only the terms exactly at
@@ -86,6 +86,8 @@ def vocabulary(train_terms: DataFrame, min_df: int = MIN_DF, vocab_size: int = V
         F.count(F.lit(1)).alias("df"), F.sum("n").alias("tf")
     )
     eligible = stats.where(F.col("df") >= min_df)
+    if vocab_size is None:
+        return eligible
     histogram = eligible.groupBy("tf").agg(F.count(F.lit(1)).alias("terms"))
     above = Window.orderBy(F.desc("tf")).rowsBetween(Window.unboundedPreceding, -1)
     better = histogram.withColumn("better", F.coalesce(F.sum("terms").over(above), F.lit(0)))
@@ -99,7 +101,7 @@ def vocabulary(train_terms: DataFrame, min_df: int = MIN_DF, vocab_size: int = V
 
 
 def vocabulary_terms(vocab: DataFrame) -> list[str]:
-    """The vocabulary as a list for a CountVectorizerModel (at most ``VOCAB_SIZE`` terms).
+    """The vocabulary as a list for a CountVectorizerModel.
 
     Ordered by occurrences, then term, so vector positions are reproducible.
     """
@@ -124,6 +126,10 @@ def feature_chain(terms: list[str], text: str = "comment", ngram: int = 1) -> Pi
 def fit_feature_chain(
     train_docs: DataFrame, key: Sequence[str], text: str = "comment", ngram: int = 1
 ) -> PipelineModel:
-    """Fit the feature chain's vocabulary on training documents only."""
-    vocab = vocabulary(document_terms(train_docs, key, text, ngram))
+    """Fit the feature chain's vocabulary on training documents only.
+
+    Only single words have a largest vocabulary; n-grams all count.
+    """
+    limit = VOCAB_SIZE if ngram == 1 else None
+    vocab = vocabulary(document_terms(train_docs, key, text, ngram), vocab_size=limit)
     return feature_chain(vocabulary_terms(vocab), text, ngram)

@@ -23,14 +23,14 @@ def valid_rows(headlines: DataFrame) -> DataFrame:
     """Distinct headline rows with a real date and a 0/1 label, labelled per document.
 
     A document is keyed by (edition, day); when several distinct rows share a key
-    they form one document whose label is the smallest row label. Rows are
+    they form one document whose label is the smallest row label (``row_label`` is the row's own). Rows are
     hash-partitioned on the document key once, and both the de-duplication and the
     label window reuse that partitioning (one shuffle).
     """
     rows = with_day(headlines).where(F.col("day").isNotNull() & F.col("label").isin(0, 1))
     rows = rows.repartition(*DOC_KEY).dropDuplicates()
     doc = Window.partitionBy(*DOC_KEY)
-    return rows.withColumn("label", F.min("label").over(doc))
+    return rows.withColumns({"row_label": F.col("label"), "label": F.min("label").over(doc)})
 
 
 def side_of(day: Column, split_day: str = SPLIT_DAY) -> Column:
@@ -46,7 +46,7 @@ def documents(headlines: DataFrame, split_day: str = SPLIT_DAY) -> DataFrame:
 
 
 def tokens(headlines: DataFrame, split_day: str = SPLIT_DAY) -> DataFrame:
-    """One row per word occurrence of every valid document: edition, day, label, side, word.
+    """One row per word occurrence of every valid document: edition, day, label, row_label, side, word.
 
     Words come from top1 (twice) and top2..top25, lowercased and split on every
     character outside a-z and 0-9; empty tokens and the stray token ``b`` are dropped.
@@ -56,6 +56,7 @@ def tokens(headlines: DataFrame, split_day: str = SPLIT_DAY) -> DataFrame:
     return rows.select(
         *DOC_KEY,
         "label",
+        "row_label",
         side_of(F.col("day"), split_day).alias("side"),
         F.explode(alnum_words(headline_text())).alias("word"),
     )

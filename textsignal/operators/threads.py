@@ -14,10 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsignal.functions.dates import utc_date
+from textsignal.functions.dates import strip_space, utc_date
 from textsignal.functions.numeric import usable_double
 from textsignal.functions.text import INDEX_KEYWORDS, mentions_any, strip_punctuation
-from textsignal.operators.broadcast import bounded_broadcast
 
 DAY_KEY = ["date_stock", "move"]
 
@@ -154,18 +153,20 @@ def topic_corpus(
 
 def clean_keywords(keywords: DataFrame) -> DataFrame:
     """Keyword table rows with surrounding white space removed, repeats once, lowercased key."""
-    trimmed = keywords.select(F.trim("topic").alias("topic"), F.trim("keyword").alias("keyword"))
+    trimmed = keywords.select(
+        strip_space(F.col("topic")).alias("topic"), strip_space(F.col("keyword")).alias("keyword")
+    )
     return trimmed.distinct().withColumn("keyword_lc", F.lower("keyword"))
 
 
-def topic_thread_ids(posts: DataFrame, keywords: DataFrame, max_keywords: int = 10_000) -> DataFrame:
+def topic_thread_ids(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     """Distinct (topic, id) where some row of thread ``id`` has a title holding a topic keyword.
 
-    Titles are matched against the keyword table with a broadcast of that table,
-    whose row count is checked first (a short, fixed parameter list).
+    Comments often repeat their thread's title, so titles are made distinct before each is
+    compared with the keyword table.
     """
-    kw = bounded_broadcast(clean_keywords(keywords).select("topic", "keyword_lc"), max_keywords)
-    titled = posts.where(F.col("title").isNotNull()).select("id", F.lower("title").alias("_t"))
+    kw = clean_keywords(keywords).select("topic", "keyword_lc")
+    titled = posts.where(F.col("title").isNotNull()).select("id", F.lower("title").alias("_t")).distinct()
     hits = titled.join(kw, F.col("_t").contains(F.col("keyword_lc")))
     return hits.select("topic", "id").distinct()
 

@@ -91,7 +91,10 @@ TOPIC_KEYWORDS_CTE = """
 WITH posts AS (
   SELECT * FROM forum_posts QUALIFY row_number() OVER (PARTITION BY _c0) = 1
 ),
-kw AS (SELECT DISTINCT trim(topic) AS topic, lower(trim(keyword)) AS keyword FROM topic_keywords),
+kw AS (
+  SELECT DISTINCT trim(topic, e' \\t\\r\\n') AS topic, lower(trim(keyword, e' \\t\\r\\n')) AS keyword
+  FROM topic_keywords
+),
 hits AS (
   SELECT DISTINCT k.topic, p.id
   FROM forum_posts p JOIN kw k ON contains(lower(p.title), k.keyword)

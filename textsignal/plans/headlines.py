@@ -69,7 +69,7 @@ def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """One row per word occurrence of every valid headline document."""
-    return _tokens(spark, folder).select(*KEY, "label", "word")
+    return _tokens(spark, folder).select(*KEY, F.col("row_label").alias("label"), "word")
 
 
 def time_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,10 +22,11 @@ valid AS (
     AND label IN (0, 1)
 ),
 labelled AS (
-  SELECT edition, day, min(label) OVER (PARTITION BY edition, day) AS label, text FROM valid
+  SELECT edition, day, min(label) OVER (PARTITION BY edition, day) AS label, label AS row_label, text
+  FROM valid
 ),
 tokens AS (
-  SELECT edition, day, label,
+  SELECT edition, day, label, row_label,
          CASE WHEN day < DATE '2015-09-17' THEN 'train' ELSE 'test' END AS side,
          w AS word
   FROM (SELECT *, unnest(regexp_extract_all(lower(text), '[0-9a-z]+')) AS w FROM labelled)
@@ -111,7 +112,7 @@ SELECT edition, date,
 FROM (SELECT DISTINCT * FROM headline_days)
 """
 
-TOKENIZE_SQL = HEADLINE_TOKENS_CTE + "SELECT edition, day, label, word FROM tokens"
+TOKENIZE_SQL = HEADLINE_TOKENS_CTE + "SELECT edition, day, row_label AS label, word FROM tokens"
 
 TIME_SPLIT_SQL = HEADLINE_TOKENS_CTE + """
 SELECT edition, day, min(label) AS label,

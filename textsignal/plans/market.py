@@ -33,9 +33,13 @@ def upsert_price_table(spark: SparkSession, updates: DataFrame, table_path: str
 
 
 def price_quote_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """All fetched bars applied as upserts to an empty price table, written below the work folder."""
+    """Fetched bars as a price table: the older half first, then the newer half merged into it."""
     out = run_dir(spark, "price_quote_upsert")
-    return upsert_price_table(spark, _quotes(spark, folder), None, f"{out}/prices")
+    quotes = _quotes(spark, folder)
+    fetched = F.unix_micros("fetched_at")
+    middle = quotes.agg(((F.min(fetched) + F.max(fetched)) / 2).alias("middle")).first().middle
+    upsert_price_table(spark, quotes.where(fetched <= middle), None, f"{out}/older")
+    return upsert_price_table(spark, quotes.where(fetched > middle), f"{out}/older", f"{out}/prices")
 
 
 def price_changes(spark: SparkSession, folder: str) -> DataFrame:

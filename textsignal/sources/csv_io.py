@@ -46,8 +46,15 @@ def read_csv(
 
 
 def read_headline_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Daily headline CSV: comma-separated, quoted when needed (edition, date, label, top1..top25)."""
-    return read_csv(spark, path, HEADLINE_DAYS_SCHEMA)
+    """Daily headline CSV: comma-separated, quoted when needed (edition, date, label, top1..top25).
+
+    A quoted headline may hold line breaks, so a file is read by one task and then spread out.
+    """
+    return _spread(read_csv(spark, path, HEADLINE_DAYS_SCHEMA, multiline=True))
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def read_forum_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -56,6 +63,4 @@ def read_forum_csv(spark: SparkSession, path: str) -> DataFrame:
     A multi-line file cannot be split, so each file is read by one task; the
     result is repartitioned before further work spreads it over the cluster.
     """
-    rows = read_csv(spark, path, FORUM_POSTS_SCHEMA, sep=FORUM_SEPARATOR, multiline=True)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions)
+    return _spread(read_csv(spark, path, FORUM_POSTS_SCHEMA, sep=FORUM_SEPARATOR, multiline=True))

@@ -9,21 +9,31 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is a folder, in whatever file system it names; an error if it is missing."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store.getFileStatus(target).isDirectory()
+
+
 def file_stream(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
-    file_glob: str | None = None,
+    table_file: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parquet files under ``path`` as a stream, oldest file first.
 
-    ``file_glob`` restricts the files (e.g. one table's file inside a folder of
-    tables); ``max_files_per_trigger`` caps each micro-batch.
+    ``table_file`` names one table inside a folder of tables, which is either a single file or a
+    folder of part files; ``max_files_per_trigger`` caps each micro-batch.
     """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if table_file and is_folder(spark, f"{path}/{table_file}"):
+        path = f"{path}/{table_file}"
+    elif table_file:
+        # A stream cannot start from a single file, only from a folder with a filter on names.
+        reader = reader.option("pathGlobFilter", table_file)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -46,8 +56,11 @@ def store_batch(batch: DataFrame, store: str, epoch_id: int, partition_by: str |
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a store (or one batch of it) with its known schema, so an empty one reads as empty."""
-    return spark.read.schema(schema).parquet(path)
+    """Read a store (or one batch of it) with its known schema, so an empty one reads as empty.
+
+    The batch a row came in is left out, so that a row repeated in a later batch equals the first.
+    """
+    return spark.read.schema(schema).parquet(path).drop("epoch")
 
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

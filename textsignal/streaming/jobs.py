@@ -84,7 +84,7 @@ def start_forum_ingest(posts: DataFrame, table: str, checkpoint: str, available_
 def forum_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest ``forum_posts`` as a stream into a de-duplicated table; return the table."""
     out = run_dir(spark, "forum_stream_ingest")
-    stream = file_stream(spark, folder, FORUM_POSTS_SCHEMA, file_glob="forum_posts.parquet")
+    stream = file_stream(spark, folder, FORUM_POSTS_SCHEMA, table_file="forum_posts.parquet")
     run_to_end(start_forum_ingest(stream, f"{out}/table", f"{out}/checkpoint"))
     return read_result(spark, f"{out}/table", FORUM_POSTS_SCHEMA)
 
@@ -138,7 +138,7 @@ def start_tweet_daily_counts(tweets: DataFrame, out: str, checkpoint: str) -> St
 def tweet_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily post, repost and author counts from ``tweets`` read as a stream."""
     out = run_dir(spark, "tweet_stream_daily_counts")
-    stream = file_stream(spark, folder, TWEETS_SCHEMA, file_glob="tweets.parquet")
+    stream = file_stream(spark, folder, TWEETS_SCHEMA, table_file="tweets.parquet")
     run_to_end(start_tweet_daily_counts(stream, out, f"{out}/checkpoint"))
     return read_result(spark, f"{out}/daily", DAILY_COUNTS_SCHEMA).select(
         "day", "posts", "reposts", "authors"
@@ -191,7 +191,7 @@ def start_topic_corpus(posts: DataFrame, out: str, checkpoint: str) -> Streaming
 def forum_stream_topic_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Daily topic documents maintained from ``forum_posts`` read as a stream."""
     out = run_dir(spark, "forum_stream_topic_corpus")
-    stream = file_stream(spark, folder, FORUM_POSTS_SCHEMA, file_glob="forum_posts.parquet")
+    stream = file_stream(spark, folder, FORUM_POSTS_SCHEMA, table_file="forum_posts.parquet")
     run_to_end(start_topic_corpus(stream, out, f"{out}/checkpoint"))
     return read_result(spark, f"{out}/documents", DOCUMENTS_SCHEMA).select(
         "date_stock", "move", "label", "comment"
@@ -249,7 +249,7 @@ def headline_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     lexicon = lx.fit_lexicon(hl.train_tokens(hl.tokens(headlines))).select("word", "score")
     lexicon.write.parquet(f"{out}/lexicon")
     lexicon = spark.read.parquet(f"{out}/lexicon")
-    stream = file_stream(spark, folder, HEADLINE_DAYS_SCHEMA, file_glob="headline_days.parquet")
+    stream = file_stream(spark, folder, HEADLINE_DAYS_SCHEMA, table_file="headline_days.parquet")
     run_to_end(start_headline_scoring(stream, lexicon, out, f"{out}/checkpoint"))
     return read_result(spark, f"{out}/predictions", PREDICTIONS_SCHEMA).select(
         "edition", "day", "label", "prediction", "correct"
