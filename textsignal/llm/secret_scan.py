@@ -35,8 +35,11 @@ _CODES = 128
 
 
 def labelled_tokens(docs: DataFrame, text: str = "text", bound: int = TRAINING_TEXTS) -> DataFrame:
-    """Samples (token, is_random): digests in hex and base 64, and identifiers of about ``bound``
-    documents, except those that a rule would report."""
+    """Samples (token, is_random) to learn from.
+
+    Random ones are digests in hex and base 64. Ordinary ones are the identifiers of about ``bound``
+    documents, chosen by a hash of their text, without those that a rule would report.
+    """
     share = bound / max(docs.count(), 1)
     slot = F.pmod(F.xxhash64(F.col(text)), F.lit(1 << 30)) / float(1 << 30)
     word = F.explode(F.regexp_extract_all(F.col(text), F.lit(f"({IDENTIFIER})"), F.lit(1)))

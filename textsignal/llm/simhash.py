@@ -118,8 +118,8 @@ def close_links(
 ) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``max_distance`` bits.
 
-    ``prints`` has one column ``fp`` without repeats. Every link joins two fingerprints that
-    close. A close pair has a link of its own unless both share a key with more than
+    ``prints`` has one column ``fp`` without repeats. Every link joins two fingerprints
+    within that distance. A close pair has a link of its own unless both share a key with more than
     ``pairwise_limit`` members; then other links connect the two.
     """
     if max_distance % 2:
