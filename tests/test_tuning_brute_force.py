@@ -38,7 +38,7 @@ def _predict(model, x):
 
 def test_cv_naive_bayes_matches_brute_force(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    _, featurized = ml._featurized(ml.documents(spark, folder))
+    _, featurized = ml.featurized_documents(spark, folder)
     rows = featurized.select("label", "side", "fold", "counts").collect()
     train = [r for r in rows if r["side"] == "train"]
     test = [r for r in rows if r["side"] == "test"]

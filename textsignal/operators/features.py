@@ -3,22 +3,24 @@
 The vocabulary is computed with DataFrame aggregates over training documents only:
 terms found in at least ``min_df`` documents, capped at ``vocab_size`` terms by
 training occurrences. It then seeds an MLlib ``CountVectorizerModel``, so the whole
-chain (RegexTokenizer, StopWordsRemover, optional NGram, CountVectorizerModel,
-VectorAssembler) is one reusable, savable ``PipelineModel``.
+chain (RegexTokenizer, StopWordsRemover, CountVectorizerModel, VectorAssembler) is one reusable,
+savable ``PipelineModel``. Documents of many rows need not be joined into one text for it:
+``document_vectors`` builds the same vectors from their term counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
     CountVectorizerModel,
-    NGram,
     RegexTokenizer,
     StopWordsRemover,
     VectorAssembler,
 )
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,43 +43,56 @@ def bigrams(tokens) -> F.Column:
     return F.transform(pairs, lambda p: F.concat_ws(" ", p["0"], p["1"]))
 
 
-def document_terms(docs: DataFrame, key: Sequence[str], text: str = "comment", ngram: int = 1) -> DataFrame:
+def document_terms(docs: DataFrame, key: Sequence[str], text: str = "comment") -> DataFrame:
     """One row per document and term: (key..., term, n) with n its occurrences.
 
-    ``ngram=2`` counts adjacent pairs of the stop-word-filtered tokens instead.
+    A document may consist of several rows.
     """
-    if ngram == 1:
-        # Exploding first lets the stop-word test compile to a hash-set lookup per token.
-        exploded = docs.select(*key, F.explode(word_tokens(F.col(text))).alias("term"))
-        exploded = exploded.where(~F.col("term").isin(*ENGLISH_STOP_WORDS))
-    else:
-        exploded = docs.select(*key, F.explode(bigrams(filtered_tokens(F.col(text)))).alias("term"))
+    # Exploding first lets the stop-word test compile to a hash-set lookup per token.
+    exploded = docs.select(*key, F.explode(word_tokens(F.col(text))).alias("term"))
+    exploded = exploded.where(~F.col("term").isin(*ENGLISH_STOP_WORDS))
     return exploded.groupBy(*key, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
-def row_bigrams(rows: DataFrame, key: Sequence[str], order: Sequence[str], text: str = "comment") -> DataFrame:
+def row_bigrams(
+    rows: DataFrame, key: Sequence[str], time: str, tie: str, text: str = "comment"
+) -> DataFrame:
     """Bigram counts per document from its text rows, as if the rows were joined with spaces.
 
-    Bigrams inside each row, plus one across each row boundary: the last token of
-    the closest earlier row that has one, and this row's first token. The window
-    follows the document's row order and needs the rows clustered by ``key``.
+    Rows follow each other by ``time`` and then ``tie``. A document is cut into minutes, each
+    ordered by its own task. Bigrams lie inside a row, across two rows of a minute, or across two
+    minutes; for the last kind only the first and last token of each minute are compared.
     """
-    tokens = rows.select(*key, *order, filtered_tokens(F.col(text)).alias("t"))
-    earlier = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    last_token = F.when(F.size("t") > 0, F.element_at("t", -1))
-    tokens = tokens.withColumn("_prev", F.last(last_token, ignorenulls=True).over(earlier))
-    previous = F.col("_prev")
-    boundary = F.when(previous.isNotNull() & (F.size("t") > 0), F.concat_ws(" ", previous, F.col("t")[0]))
-    grams = F.concat(F.array(boundary), bigrams(F.col("t")))
-    exploded = tokens.select(*key, F.explode(grams).alias("term")).where(F.col("term").isNotNull())
-    return exploded.groupBy(*key, "term").agg(F.count(F.lit(1)).alias("n"))
+    minute = [*key, "_minute"]
+    tokens = rows.select(
+        *key,
+        F.floor(F.unix_seconds(time) / 60).alias("_minute"),
+        F.struct(time, tie).alias("_at"),
+        filtered_tokens(F.col(text)).alias("t"),
+    ).where(F.size("t") > 0)
+    first, last = F.col("t")[0], F.element_at("t", -1)
+
+    in_minute = Window.partitionBy(*minute).orderBy("_at")
+    joined = tokens.withColumn("_before", F.lag(last).over(in_minute))
+    across_rows = F.when(F.col("_before").isNotNull(), F.concat_ws(" ", "_before", first))
+    inside = joined.select(*key, F.explode(F.array_append(bigrams(F.col("t")), across_rows)).alias("term"))
+
+    edges = tokens.groupBy(*minute).agg(
+        F.min_by(first, "_at").alias("first"), F.max_by(last, "_at").alias("last")
+    )
+    before = F.lag("last").over(Window.partitionBy(*key).orderBy("_minute"))
+    across_minutes = edges.withColumn("_before", before).where(F.col("_before").isNotNull())
+    between = across_minutes.select(*key, F.concat_ws(" ", "_before", "first").alias("term"))
 
+    grams = inside.where(F.col("term").isNotNull()).unionByName(between)
+    return grams.groupBy(*key, "term").agg(F.count(F.lit(1)).alias("n"))
 
-def vocabulary(train_terms: DataFrame, min_df: int = MIN_DF, vocab_size: int | None = VOCAB_SIZE) -> DataFrame:
+
+def vocabulary(train_terms: DataFrame, min_df: int = MIN_DF, vocab_size: int = VOCAB_SIZE) -> DataFrame:
     """Terms in at least ``min_df`` training documents: (term, df, tf).
 
-    With ``vocab_size`` None all of them stay. When more than ``vocab_size`` terms qualify, only the ``vocab_size`` with the
-    most occurrences stay, ties at the cut broken by term. The cut is read from the
+    When more than ``vocab_size`` terms qualify, only the ``vocab_size`` with the most
+    occurrences stay, ties at the cut broken by term. The cut is read from the
     histogram of occurrence counts (one row per distinct count, far fewer than
     terms): every term above the cut count is kept, and only the terms exactly at
     the cut are numbered, by the distributed ``dense_index``.
@@ -86,8 +101,6 @@ def vocabulary(train_terms: DataFrame, min_df: int = MIN_DF, vocab_size: int | N
         F.count(F.lit(1)).alias("df"), F.sum("n").alias("tf")
     )
     eligible = stats.where(F.col("df") >= min_df)
-    if vocab_size is None:
-        return eligible
     histogram = eligible.groupBy("tf").agg(F.count(F.lit(1)).alias("terms"))
     above = Window.orderBy(F.desc("tf")).rowsBetween(Window.unboundedPreceding, -1)
     better = histogram.withColumn("better", F.coalesce(F.sum("terms").over(above), F.lit(0)))
@@ -108,28 +121,64 @@ def vocabulary_terms(vocab: DataFrame) -> list[str]:
     return [r["term"] for r in vocab.orderBy(F.desc("tf"), "term").select("term").collect()]
 
 
-def feature_chain(terms: list[str], text: str = "comment", ngram: int = 1) -> PipelineModel:
-    """The fitted chain: tokenise, drop stop words, (n-grams), count, assemble."""
-    stages = [
-        RegexTokenizer(inputCol=text, outputCol="tokens", pattern="\\W+", toLowercase=True),
-        StopWordsRemover(inputCol="tokens", outputCol="words"),
-    ]
-    counted = "words"
-    if ngram > 1:
-        stages.append(NGram(n=ngram, inputCol="words", outputCol="grams"))
-        counted = "grams"
-    stages.append(CountVectorizerModel.from_vocabulary(terms, inputCol=counted, outputCol="counts"))
-    stages.append(VectorAssembler(inputCols=["counts"], outputCol="features"))
-    return PipelineModel(stages=stages)
+def feature_chain(terms: list[str], text: str = "comment") -> PipelineModel:
+    """The fitted chain: tokenise, drop stop words, count, assemble."""
+    return PipelineModel(
+        stages=[
+            RegexTokenizer(inputCol=text, outputCol="tokens", pattern="\\W+", toLowercase=True),
+            StopWordsRemover(inputCol="tokens", outputCol="words"),
+            CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="counts"),
+            VectorAssembler(inputCols=["counts"], outputCol="features"),
+        ]
+    )
+
+
+def fit_feature_chain(train_docs: DataFrame, key: Sequence[str], text: str = "comment") -> PipelineModel:
+    """Fit the feature chain's vocabulary on training documents only."""
+    return feature_chain(vocabulary_terms(vocabulary(document_terms(train_docs, key, text))), text)
+
+
+def document_vectors(
+    docs: DataFrame, counts: DataFrame, terms: list[str], key: Sequence[str]
+) -> DataFrame:
+    """``docs`` with the sparse vector ``counts`` that the feature chain would give their texts.
+
+    ``counts`` has one row per document and term (key..., term, n), and ``terms`` is the chain's
+    vocabulary. ``terms`` and ``tokens`` are the distinct vocabulary terms of a document and their
+    occurrences; a document without any has an empty vector. The texts themselves are not needed,
+    and no row outgrows the vocabulary.
+    """
+    size = len(terms)
+
+    @F.udf(VectorUDT())
+    def sparse(entries):
+        return Vectors.sparse(size, [(e["at"], float(e["n"])) for e in entries or []])
+
+    places = docs.sparkSession.createDataFrame(
+        pa.table({"term": pa.array(terms, pa.string()), "at": pa.array(range(size), pa.int32())})
+    )
+    found = counts.join(places, "term").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("terms"),
+        F.sum("n").alias("tokens"),
+        F.sort_array(F.collect_list(F.struct("at", "n"))).alias("_entries"),
+    )
+    return docs.join(found, list(key), "left").select(
+        *docs.columns,
+        F.coalesce("terms", F.lit(0)).cast("bigint").alias("terms"),
+        F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
+        sparse("_entries").alias("counts"),
+    )
 
 
-def fit_feature_chain(
-    train_docs: DataFrame, key: Sequence[str], text: str = "comment", ngram: int = 1
-) -> PipelineModel:
-    """Fit the feature chain's vocabulary on training documents only.
+def new_document_vectors(
+    rows: DataFrame, chain: PipelineModel, key: Sequence[str]
+) -> DataFrame:
+    """Vectors of new documents by a saved feature chain, which is not fitted again.
 
-    Only single words have a largest vocabulary; n-grams all count.
+    ``rows`` holds the texts, one or more rows per document. The chain's own stages tokenise each
+    row, and the counts are summed per document.
     """
-    limit = VOCAB_SIZE if ngram == 1 else None
-    vocab = vocabulary(document_terms(train_docs, key, text, ngram), vocab_size=limit)
-    return feature_chain(vocabulary_terms(vocab), text, ngram)
+    tokenizer, stop_words, counter, _ = chain.stages
+    words = stop_words.transform(tokenizer.transform(rows)).select(*key, F.explode("words").alias("term"))
+    counts = words.groupBy(*key, "term").agg(F.count(F.lit(1)).alias("n"))
+    return document_vectors(rows.select(*key).distinct(), counts, counter.vocabulary, key)

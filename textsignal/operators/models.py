@@ -27,22 +27,26 @@ def naive_bayes(smoothing: float = 1.0):
 
 def logistic_regression(max_iter: int = 10, reg: float = 0.3, elastic_net: float = 0.8):
     """Binary elastic-net logistic regression with intercept, standardised features."""
-    return LogisticRegression(maxIter=max_iter, regParam=reg, elasticNetParam=elastic_net)
+    return LogisticRegression(
+        maxIter=max_iter, regParam=reg, elasticNetParam=elastic_net, featuresCol="counts"
+    )
 
 
 def random_forest(trees: int = 10, depth: int = 5, seed: int = SEED):
     """Random forest with Gini impurity and a fixed seed."""
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, impurity="gini", seed=seed)
+    return RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, impurity="gini", seed=seed, featuresCol="counts"
+    )
 
 
 def decision_tree(max_depth: int = 3):
     """One classification tree with Gini impurity."""
-    return DecisionTreeClassifier(maxDepth=max_depth, impurity="gini")
+    return DecisionTreeClassifier(maxDepth=max_depth, impurity="gini", featuresCol="counts")
 
 
 def linear_svc(max_iter: int = 10, reg: float = 0.1):
     """Linear support-vector classifier (hinge loss, intercept); margins, no probabilities."""
-    return LinearSVC(maxIter=max_iter, regParam=reg)
+    return LinearSVC(maxIter=max_iter, regParam=reg, featuresCol="counts")
 
 
 # Model name -> (factory, tuned parameter name, default value, grid of values).

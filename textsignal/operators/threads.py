@@ -22,14 +22,20 @@ DAY_KEY = ["date_stock", "move"]
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
-    """One row per export row number ``_c0`` (re-exported copies are identical)."""
-    return posts.dropDuplicates(["_c0"])
+    """One row per export row number ``_c0``, which must be among the columns.
+
+    Re-exported copies of a row are identical, so whole rows are compared. Filter rows and select
+    columns first: what is left out here is not shuffled.
+    """
+    return posts.distinct()
 
 
 def keyword_flags(posts: DataFrame, keywords: Sequence[str] = INDEX_KEYWORDS) -> DataFrame:
     """Rows with a title, flagged when the title contains a keyword, ignoring case."""
-    titled = distinct_posts(posts).where(F.col("title").isNotNull())
-    return titled.select("_c0", "id", mentions_any(F.col("title"), keywords).alias("matches"))
+    titled = posts.where(F.col("title").isNotNull())
+    return distinct_posts(
+        titled.select("_c0", "id", mentions_any(F.col("title"), keywords).alias("matches"))
+    )
 
 
 def matching_thread_ids(posts: DataFrame, keywords: Sequence[str] = INDEX_KEYWORDS) -> DataFrame:
@@ -50,17 +56,14 @@ def direction_label(move) -> F.Column:
 
 def clean_posts(posts: DataFrame, move: str = "sp500") -> DataFrame:
     """Rows with a comment, a usable move and a time: id, UTC trading day, move, lowercased comment."""
-    rows = distinct_posts(posts).where(
-        F.col("comment").isNotNull()
-        & usable_double(F.col(move))
-        & F.col("timestamp").isNotNull()
-    )
-    return rows.select(
-        "_c0",
-        "id",
-        utc_date(F.col("timestamp")).alias("date_stock"),
-        F.col(move),
-        F.lower(F.col("comment")).alias("comment"),
+    return distinct_posts(
+        usable_rows(posts, move).select(
+            "_c0",
+            "id",
+            utc_date(F.col("timestamp")).alias("date_stock"),
+            F.col(move),
+            F.lower(F.col("comment")).alias("comment"),
+        )
     )
 
 
@@ -109,18 +112,14 @@ def topic_rows(
 def unique_topic_rows(
     posts: DataFrame, keywords: Sequence[str] = INDEX_KEYWORDS, move: str = "sp500"
 ) -> DataFrame:
-    """Topic rows, one per ``_c0``, clustered by document (date_stock, move).
+    """Topic rows, one per ``_c0``.
 
     For counts per document without building the document string: comments are
     joined with spaces, so counting tokens per row and summing per document gives
-    the document's counts. Rows are hash-partitioned by document once; collapsing
-    copies (same ``_c0``, identical rows) and any later per-document aggregate
-    reuse that partitioning.
+    the document's counts. Rows are spread by their whole content, so a busy day is
+    shared by many tasks.
     """
-    rows = topic_rows(posts, keywords, move).repartition(*DAY_KEY)
-    return rows.groupBy(*DAY_KEY, "_c0").agg(
-        F.first("ts").alias("ts"), F.first("id").alias("id"), F.first("comment").alias("comment")
-    )
+    return distinct_posts(topic_rows(posts, keywords, move))
 
 
 def label_documents(docs: DataFrame) -> DataFrame:
@@ -173,15 +172,17 @@ def topic_thread_ids(posts: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def topic_threads(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     """Matching (topic, id) with the number of distinct rows of that thread."""
-    sizes = distinct_posts(posts).groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
+    sizes = distinct_posts(posts.select("_c0", "id")).groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
     return topic_thread_ids(posts, keywords).join(sizes, "id").select("topic", "id", "rows")
 
 
 def topic_daily_mentions(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per topic and UTC day: rows and distinct threads of matching threads."""
-    rows = distinct_posts(posts).where(F.col("timestamp").isNotNull())
-    rows = rows.select("id", utc_date(F.col("timestamp")).alias("day"))
-    joined = rows.join(topic_thread_ids(posts, keywords), "id")
+    dated = posts.where(F.col("timestamp").isNotNull())
+    rows = distinct_posts(dated.select("_c0", "id", utc_date(F.col("timestamp")).alias("day")))
+    # Counted per thread and day first, so that a thread with many rows meets its topics as one.
+    per_thread = rows.groupBy("id", "day").agg(F.count(F.lit(1)).alias("rows"))
+    joined = per_thread.join(topic_thread_ids(posts, keywords), "id")
     return joined.groupBy("topic", "day").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("threads")
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("threads")
     )

@@ -38,6 +38,34 @@ def _mean(values):
     return sum(present) / len(present) if present else None
 
 
+def fold_scores(
+    model_name: str,
+    train: DataFrame,
+    grid: list | None = None,
+    folds: int = 3,
+    fold_col: str = "fold",
+    parallelism: int = 4,
+) -> list[tuple[float, int, float | None]]:
+    """(value, fold, ROC area) for every grid value and fold.
+
+    Each fold is scored by a model fitted on the other folds; the score is None when the fold
+    lacks a class, and then nothing is fitted.
+    """
+    factory, param, _, values = MODELS[model_name]
+    classes = train.groupBy(fold_col).agg(F.count_distinct("label").alias("classes")).collect()
+    scorable = {row[fold_col] for row in classes if row["classes"] == 2}
+
+    def fit_and_score(value, fold):
+        if fold not in scorable:
+            return value, fold, None
+        model = factory(**{param: value}).fit(train.where(F.col(fold_col) != fold))
+        return value, fold, holdout_auc(model, train.where(F.col(fold_col) == fold))
+
+    tasks = [(v, f) for v in grid or values for f in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(lambda t: fit_and_score(*t), tasks))
+
+
 def cross_validate(
     model_name: str,
     train: DataFrame,
@@ -57,15 +85,8 @@ def cross_validate(
     factory, param, default, values = MODELS[model_name]
     grid = list(grid or values)
 
-    def fit_and_score(value, fold):
-        model = factory(**{param: value}).fit(train.where(F.col(fold_col) != fold))
-        return value, fold, holdout_auc(model, train.where(F.col(fold_col) == fold))
-
-    tasks = [(v, f) for v in grid for f in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fold_scores = list(pool.map(lambda t: fit_and_score(*t), tasks))
-
-    means = {v: _mean([s for (gv, _, s) in fold_scores if gv == v]) for v in grid}
+    scores = fold_scores(model_name, train, grid, folds, fold_col, parallelism)
+    means = {v: _mean([s for (gv, _, s) in scores if gv == v]) for v in grid}
     defined = [v for v in grid if means[v] is not None]
     if defined:
         chosen = max(defined, key=lambda v: (means[v], -v))
@@ -74,4 +95,4 @@ def cross_validate(
     best = factory(**{param: chosen}).fit(train)
     test_auc = holdout_auc(best, test)
     table = [(v, means[v], v == chosen, test_auc if v == chosen else None) for v in grid]
-    return TuningResult(model_name, param, fold_scores, table, best)
+    return TuningResult(model_name, param, scores, table, best)

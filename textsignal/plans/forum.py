@@ -33,7 +33,7 @@ def keyword_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def direction_label(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's up/down label from its index move (flat is down, missing is NULL)."""
-    rows = th.distinct_posts(_posts(spark, folder))
+    rows = th.distinct_posts(_posts(spark, folder).select("_c0", "sp500"))
     return rows.select("_c0", "sp500", th.direction_label(F.col("sp500")).alias("label"))
 
 
@@ -45,7 +45,7 @@ def clean_posts(spark: SparkSession, folder: str) -> DataFrame:
 def thread_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct row of a thread whose title names the index."""
     posts = _posts(spark, folder)
-    return th.thread_rows(th.distinct_posts(posts), th.matching_thread_ids(posts))
+    return th.distinct_posts(th.thread_rows(posts, th.matching_thread_ids(posts)))
 
 
 def daily_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,15 +81,21 @@ def preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     return _posts(spark, folder).orderBy("_c0").limit(n)
 
 
+def _comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Row number and comment of every distinct row that has one."""
+    rows = _posts(spark, folder).where(F.col("comment").isNotNull())
+    return th.distinct_posts(rows.select("_c0", "comment"))
+
+
 def strip_punctuation(spark: SparkSession, folder: str) -> DataFrame:
     """Comments with ! and double quotes as spaces and other ASCII punctuation (but `) deleted."""
-    rows = th.distinct_posts(_posts(spark, folder)).where(F.col("comment").isNotNull())
+    rows = _comments(spark, folder)
     return rows.select("_c0", strip(F.col("comment")).alias("clean"))
 
 
 def regex_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Comments lowercased and split on runs of non-word characters."""
-    rows = th.distinct_posts(_posts(spark, folder)).where(F.col("comment").isNotNull())
+    rows = _comments(spark, folder)
     return rows.select("_c0", word_tokens(F.col("comment")).alias("tokens"))
 
 
@@ -114,14 +120,15 @@ def topic_daily_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_table(spark: SparkSession, folder: str) -> DataFrame:
     """Forum rows and short posts as one table of source, post id, title, text and time."""
-    forum = th.distinct_posts(_posts(spark, folder)).select(
+    posts = _posts(spark, folder).select("_c0", "id", "title", "comment", "timestamp")
+    forum = th.distinct_posts(posts).select(
         F.lit("forum").alias("source"),
         F.col("id").alias("post_id"),
         "title",
         "comment",
         F.col("timestamp").alias("ts"),
     )
-    tweets = read_table(spark, folder, "tweets").dropDuplicates(["tweet_id"])
+    tweets = read_table(spark, folder, "tweets").select("tweet_id", "text", "created_at").distinct()
     short = tweets.select(
         F.lit("tweet").alias("source"),
         F.col("tweet_id").cast("string").alias("post_id"),
@@ -133,9 +140,11 @@ def post_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posts_by_day(posts: DataFrame) -> DataFrame:
-    """Distinct dated rows with their UTC day (helper for daily joins)."""
-    rows = th.distinct_posts(posts).where(F.col("timestamp").isNotNull())
-    return rows.withColumn("date_stock", utc_date(F.col("timestamp")))
+    """Row number, thread and UTC day of every distinct dated row."""
+    dated = posts.where(F.col("timestamp").isNotNull())
+    return th.distinct_posts(
+        dated.select("_c0", "id", utc_date(F.col("timestamp")).alias("date_stock"))
+    )
 
 
 def bloom_thread_filter(spark: SparkSession, folder: str, fpp: float = 1e-9) -> DataFrame:

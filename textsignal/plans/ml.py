@@ -9,10 +9,12 @@ training documents only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,22 +28,29 @@ from textsignal.operators import metrics
 from textsignal.operators import models as md
 from textsignal.operators import similarity as sim
 from textsignal.operators import threads as th
-from textsignal.operators.tuning import cross_validate
-from textsignal.session import ensure_checkpoint_dir, run_dir
+from textsignal.operators.term_bayes import fit_term_bayes
+from textsignal.operators.tuning import cross_validate, fold_scores
+from textsignal.session import run_dir, written
 from textsignal.sources.tables import read_table
 
 DOC_KEY = ["date_stock", "move"]
 
 
-def documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled daily topic documents with side (train/test) and fold (training side only)."""
-    corpus = th.topic_corpus(read_table(spark, folder, "forum_posts"))
+def _split(docs: DataFrame) -> DataFrame:
+    """Add the side (train or test) and, on the training side, the fold."""
     day = F.col("date_stock")
-    return corpus.withColumn("side", split_side(day)).withColumn(
+    return docs.withColumn("side", split_side(day)).withColumn(
         "fold", F.when(F.col("side") == "train", fold_of(day))
     )
 
 
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily topic documents, without their texts: key, label, side and fold."""
+    rows = th.topic_rows(read_table(spark, folder, "forum_posts"))
+    docs = rows.select(*DOC_KEY).distinct()
+    return _split(docs.select(*DOC_KEY, th.direction_label(F.col("move")).alias("label")))
+
+
 def _train(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("side") == "train")
 
@@ -60,90 +69,92 @@ def fold_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return _train(documents(spark, folder)).select(*DOC_KEY, "fold")
 
 
+def _term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences per document and term, counted from comment rows and written once."""
+    rows = th.unique_topic_rows(read_table(spark, folder, "forum_posts"))
+    return written(ft.document_terms(rows, DOC_KEY), "term_counts")
+
+
+def _train_vocabulary(counts: DataFrame) -> DataFrame:
+    return ft.vocabulary(counts.where(split_side(F.col("date_stock")) == "train"))
+
+
 def count_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, occurrences of each vocabulary term (terms in at least 2 training documents).
+    """Per document, occurrences of each vocabulary term (terms in at least 2 training documents)."""
+    counts = _term_counts(spark, folder)
+    vocab = _train_vocabulary(counts).select("term")
+    return counts.join(vocab, "term").select(*DOC_KEY, "term", "n")
 
-    Counted from the documents' comment rows, so no day is held as one string.
-    """
+
+def _bigram_counts(spark: SparkSession, folder: str) -> DataFrame:
     rows = th.unique_topic_rows(read_table(spark, folder, "forum_posts"))
-    terms = ft.document_terms(rows, DOC_KEY)
-    train_terms = terms.where(split_side(F.col("date_stock")) == "train")
-    vocab = ft.vocabulary(train_terms).select("term")
-    return terms.join(vocab, "term").select(*DOC_KEY, "term", "n")
+    return ft.row_bigrams(rows, DOC_KEY, "ts", "_c0")
 
 
 def ngram_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, occurrences of each word bigram after stop-word removal.
-
-    Counted from the documents' comment rows in (time, row number) order, so no day
-    is held as one string.
-    """
-    rows = th.unique_topic_rows(read_table(spark, folder, "forum_posts"))
-    terms = ft.row_bigrams(rows, DOC_KEY, ["ts", "_c0"])
-    return terms.select(*DOC_KEY, F.col("term").alias("ngram"), "n")
+    """Per document, occurrences of each word bigram after stop-word removal."""
+    return _bigram_counts(spark, folder).select(*DOC_KEY, F.col("term").alias("ngram"), "n")
 
 
-def _featurized(docs: DataFrame, ngram: int = 1):
-    """Fit the chain on training documents and apply it to all of them.
+def featurized_documents(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame]:
+    """The feature chain fitted on training documents, and the vectors of all documents.
 
-    The documents are read several times (vocabulary, its cut, the transform), so
-    they are checkpointed once to the shared checkpoint folder: one row per day,
-    far smaller than the posts they come from.
+    Vectors are built from term counts, so no day is held as one text. They are written once:
+    every fit reads them several times.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.checkpoint(eager=True)
-    chain = ft.fit_feature_chain(_train(docs), DOC_KEY, ngram=ngram)
-    return chain, chain.transform(docs)
+    counts = _term_counts(spark, folder)
+    terms = ft.vocabulary_terms(_train_vocabulary(counts))
+    vectors = ft.document_vectors(documents(spark, folder), counts, terms, DOC_KEY)
+    return ft.feature_chain(terms), written(vectors, "document_vectors")
 
 
 def feature_chain(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature chain fitted on training documents, saved, and applied to all documents."""
-    chain, featurized = _featurized(documents(spark, folder))
+    """Feature chain fitted on training documents and saved, with the terms of all documents."""
+    chain, featurized = featurized_documents(spark, folder)
     chain.write().save(f"{run_dir(spark, 'feature_chain')}/chain")
-    counts = vector_to_array("features")
-    return featurized.select(
-        *DOC_KEY,
-        "label",
-        "side",
-        F.size(F.filter(counts, lambda x: x > 0)).cast("bigint").alias("terms"),
-        F.aggregate(counts, F.lit(0.0), lambda acc, x: acc + x).cast("bigint").alias("tokens"),
-    )
+    return featurized.select(*DOC_KEY, "label", "side", "terms", "tokens")
 
 
-def _fit_and_score(docs: DataFrame, estimator, ngram: int = 1) -> DataFrame:
-    _, featurized = _featurized(docs, ngram)
+def _fit_and_score(spark: SparkSession, folder: str, estimator) -> DataFrame:
+    _, featurized = featurized_documents(spark, folder)
     model = estimator.fit(_train(featurized))
     return md.score(model, _test(featurized), DOC_KEY)
 
 
 def naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial naive Bayes (smoothing 1): test predictions and class-1 probability."""
-    return _fit_and_score(documents(spark, folder), md.naive_bayes())
+    return _fit_and_score(spark, folder, md.naive_bayes())
 
 
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Elastic-net logistic regression: test predictions and class-1 probability."""
-    return _fit_and_score(documents(spark, folder), md.logistic_regression())
+    return _fit_and_score(spark, folder, md.logistic_regression())
 
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-tree random forest: test predictions and class-1 probability."""
-    return _fit_and_score(documents(spark, folder), md.random_forest())
+    return _fit_and_score(spark, folder, md.random_forest())
 
 
 def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Depth-3 decision tree: test predictions and class-1 probability."""
-    return _fit_and_score(documents(spark, folder), md.decision_tree())
+    return _fit_and_score(spark, folder, md.decision_tree())
 
 
 def linear_svc(spark: SparkSession, folder: str) -> DataFrame:
     """Linear support-vector classifier: test predictions and margins."""
-    return _fit_and_score(documents(spark, folder), md.linear_svc())
+    return _fit_and_score(spark, folder, md.linear_svc())
 
 
 def ngram_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes on bigram counts: test predictions and class-1 probability."""
-    return _fit_and_score(documents(spark, folder), md.naive_bayes(), ngram=2)
+    counts = written(_bigram_counts(spark, folder), "bigram_counts").withColumn("topic", F.lit("index"))
+    docs = documents(spark, folder).withColumn("topic", F.lit("index"))
+    key = ["topic", *DOC_KEY]
+    model = fit_term_bayes(_train(docs), counts, key, ["topic"])
+    return model.predict(_test(docs), counts, key).select(
+        *DOC_KEY, "label", "prediction", "probability"
+    )
 
 
 def auc_hard(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,15 +178,15 @@ _CV_COLUMNS = {
 }
 
 
-def _tuned(spark: SparkSession, docs: DataFrame, model_name: str):
-    _, featurized = _featurized(docs)
-    featurized = featurized.select(*DOC_KEY, "label", "side", "fold", "counts", "features")
-    featurized = featurized.persist(StorageLevel.MEMORY_AND_DISK)
+@contextmanager
+def _cached(featurized: DataFrame) -> Iterator[DataFrame]:
+    """The vectors kept in memory while many small models are fitted on them."""
+    cached = featurized.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        featurized.count()
-        return cross_validate(model_name, _train(featurized), _test(featurized))
+        cached.count()
+        yield cached
     finally:
-        featurized.unpersist()
+        cached.unpersist()
 
 
 def _grid_frame(spark: SparkSession, model_name: str, result) -> DataFrame:
@@ -195,7 +206,8 @@ def _grid_frame(spark: SparkSession, model_name: str, result) -> DataFrame:
 
 def _cv_query(model_name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        result = _tuned(spark, documents(spark, folder), model_name)
+        with _cached(featurized_documents(spark, folder)[1]) as featurized:
+            result = cross_validate(model_name, _train(featurized), _test(featurized))
         return _grid_frame(spark, model_name, result)
 
     run.__name__ = f"cv_{model_name}"
@@ -210,20 +222,35 @@ cv_decision_tree = _cv_query("decision_tree")
 cv_linear_svc = _cv_query("linear_svc")
 
 
-def run_classifier_suite(spark: SparkSession, docs: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Fit features once, tune and refit the five models, score the test side, save everything.
+def classifier_cv_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cross-validation score: one row per model, grid value and fold.
+
+    ``n`` is the number of held-out documents; ``auc`` is NULL when they lack a class.
+    """
+    with _cached(featurized_documents(spark, folder)[1]) as featurized:
+        train = _train(featurized)
+        held_out = {row["fold"]: row["n"] for row in train.groupBy("fold").agg(F.count("*").alias("n")).collect()}
+        with ThreadPoolExecutor(max_workers=len(md.MODELS)) as pool:
+            found = dict(zip(md.MODELS, pool.map(lambda name: fold_scores(name, train), md.MODELS)))
+    rows = [
+        (name, float(value), fold, held_out.get(fold, 0), auc)
+        for name, scores in found.items()
+        for value, fold, auc in scores
+    ]
+    return spark.createDataFrame(rows, "model string, value double, fold int, n bigint, auc double")
+
+
+def run_classifier_suite(
+    spark: SparkSession, chain: PipelineModel, featurized: DataFrame, out: str
+) -> tuple[DataFrame, DataFrame]:
+    """Tune and refit the five models, score the test side, save everything.
 
-    Writes the fitted feature chain and each chosen model below ``out`` and returns
+    Writes the feature chain and each chosen model below ``out`` and returns
     (one summary row per model, every cross-validation score per model, value and fold).
     """
-    chain, featurized = _featurized(docs)
     chain.write().save(f"{out}/feature_chain")
-    featurized = featurized.select(*DOC_KEY, "label", "side", "fold", "counts", "features")
-    featurized = featurized.persist(StorageLevel.MEMORY_AND_DISK)
-    featurized.count()
-    train, test = _train(featurized), _test(featurized)
 
-    def tune(name: str):
+    def tune(name: str, train: DataFrame, test: DataFrame):
         result = cross_validate(name, train, test)
         result.best_model.write().save(f"{out}/models/{name}")
         row = result.best_model.transform(test).agg(
@@ -237,13 +264,10 @@ def run_classifier_suite(spark: SparkSession, docs: DataFrame, out: str) -> tupl
         scores = [(name, result.param, float(v), f, s) for (v, f, s) in result.fold_scores]
         return (name, row["n"], row["auc_hard"], row["accuracy"]), scores
 
-    try:
-        # The five searches are independent: side by side they keep the executors busy
-        # while each small fit waits on its own jobs. The features are cached first.
-        with ThreadPoolExecutor(max_workers=len(md.MODELS)) as pool:
-            results = list(pool.map(tune, md.MODELS))
-    finally:
-        featurized.unpersist()
+    # The five searches are independent: side by side they keep the executors busy
+    # while each small fit waits on its own jobs. The features are cached first.
+    with _cached(featurized) as cached, ThreadPoolExecutor(max_workers=len(md.MODELS)) as pool:
+        results = list(pool.map(lambda name: tune(name, _train(cached), _test(cached)), md.MODELS))
     summaries = [summary for summary, _ in results]
     scores = [score for _, model_scores in results for score in model_scores]
     summary = spark.createDataFrame(
@@ -260,7 +284,7 @@ def run_classifier_suite(spark: SparkSession, docs: DataFrame, out: str) -> tupl
 def post_classifier_suite_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whole classifier job on the topic documents; returns one summary row per model."""
     summary, _ = run_classifier_suite(
-        spark, documents(spark, folder), run_dir(spark, "post_classifier_suite")
+        spark, *featurized_documents(spark, folder), run_dir(spark, "post_classifier_suite")
     )
     return summary
 

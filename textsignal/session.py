@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -59,7 +59,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/textsignal/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext's checkpoint folder at ``spark.checkpoint.dir`` if needed."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(work_dir(spark))
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` below the work folder and return it read back, so later reads do not repeat it."""
+    out = run_dir(df.sparkSession, job)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
