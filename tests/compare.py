@@ -12,6 +12,7 @@ PROJECT_TABLES = (
     "forum_posts",
     "headline_days",
     "price_quotes",
+    "index_quotes",
     "tweets",
     "sentiment_words",
     "topic_keywords",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textsignal.operators.threads import direction_label
+
 BAR_KEY = ["symbol", "trade_date"]
 BAR_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "fetched_at"]
 
@@ -54,6 +56,21 @@ def price_changes(bars: DataFrame) -> DataFrame:
     )
 
 
+def index_moves(quotes: DataFrame) -> DataFrame:
+    """Per index bar with a close: trade_date, close, prev_date, move in percent and its label.
+
+    ``quotes`` holds bars of one index, as fetched. A bar whose latest fetch lacks a close is left
+    out, and the next bar is compared with the one before it. The label is 1 above 0, else 0, and
+    NULL without a move.
+    """
+    bars = latest_bars(quotes.withColumn("symbol", F.lit("index")))
+    changes = price_changes(bars.where(~F.isnan("close")))
+    move = F.col("change_pct").alias("move")
+    return changes.select(
+        "trade_date", "close", "prev_date", move, direction_label(F.col("change_pct")).alias("label")
+    )
+
+
 def validation_report(quotes: DataFrame) -> DataFrame:
     """Per symbol: rows, bars, restated days, NULL closes, first/last day and missing days.
 

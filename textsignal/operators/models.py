@@ -60,10 +60,11 @@ MODELS = {
 
 
 def score(model, df: DataFrame, keep: list[str]) -> DataFrame:
-    """Apply a fitted model: kept columns, label, prediction, and probability or margin."""
+    """Apply a fitted model: kept columns, label if known, prediction, and probability or margin."""
     out = model.transform(df)
     if "probability" in out.columns:
         extra = vector_to_array("probability")[1].alias("probability")
     else:
         extra = vector_to_array("rawPrediction")[1].alias("margin")
-    return out.select(*keep, "label", F.col("prediction").cast("double").alias("prediction"), extra)
+    label = ["label"] if "label" in df.columns else []
+    return out.select(*keep, *label, F.col("prediction").cast("double").alias("prediction"), extra)

@@ -77,6 +77,11 @@ def time_split(spark: SparkSession, folder: str) -> DataFrame:
     return hl.documents(_headlines(spark, folder)).select(*KEY, "label", "side")
 
 
+def headline_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rows that the headline jobs reject, as given, with the reason."""
+    return split_headlines(_headlines(spark, folder))[1]
+
+
 # ---------------------------------------------------------------- word-score lexicon
 
 

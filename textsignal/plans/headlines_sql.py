@@ -114,6 +114,21 @@ FROM (SELECT DISTINCT * FROM headline_days)
 
 TOKENIZE_SQL = HEADLINE_TOKENS_CTE + "SELECT edition, day, row_label AS label, word FROM tokens"
 
+HEADLINE_QUARANTINE_SQL = f"""
+WITH dated AS (
+  SELECT *, regexp_replace(date, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS d
+  FROM (SELECT DISTINCT * FROM headline_days)
+),
+judged AS (
+  SELECT *, coalesce(regexp_matches(d, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+                     AND try_strptime(d, '%Y-%m-%d') IS NOT NULL, false) AS has_day
+  FROM dated
+)
+SELECT edition, date, label, {_SLOTS},
+       CASE WHEN has_day THEN 'bad_label' ELSE 'bad_date' END AS reason
+FROM judged WHERE NOT has_day OR label IS NULL OR label NOT IN (0, 1)
+"""
+
 TIME_SPLIT_SQL = HEADLINE_TOKENS_CTE + """
 SELECT edition, day, min(label) AS label,
        CASE WHEN day < DATE '2015-09-17' THEN 'train' ELSE 'test' END AS side

@@ -47,6 +47,11 @@ def price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return mk.price_changes(mk.latest_bars(_quotes(spark, folder)))
 
 
+def index_move_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trading day's up or down label from the closing levels of ``index_quotes``."""
+    return mk.index_moves(read_table(spark, folder, "index_quotes"))
+
+
 def posts_with_moves(spark: SparkSession, folder: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
     """Every dated forum row with the symbol's change on its UTC day (NULL when no bar)."""
     changes = mk.price_changes(mk.latest_bars(_quotes(spark, folder).where(F.col("symbol") == symbol)))

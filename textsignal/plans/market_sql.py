@@ -26,6 +26,26 @@ SELECT symbol, trade_date, close, prev_date,
 FROM changes
 """
 
+INDEX_MOVES_CTE = """
+WITH index_bars AS (
+  SELECT * FROM index_quotes
+  QUALIFY row_number() OVER (PARTITION BY trade_date ORDER BY fetched_at DESC, close DESC NULLS LAST) = 1
+),
+index_steps AS (
+  SELECT trade_date, close, lag(trade_date) OVER w AS prev_date,
+         100.0 * (close - lag(close) OVER w) / nullif(lag(close) OVER w, 0) AS move
+  FROM index_bars WHERE close IS NOT NULL AND NOT isnan(close)
+  WINDOW w AS (ORDER BY trade_date)
+),
+index_moves AS (
+  SELECT *, CASE WHEN move > 0 THEN 1 WHEN move <= 0 THEN 0 END AS label FROM index_steps
+)
+"""
+
+INDEX_MOVE_LABELS_SQL = INDEX_MOVES_CTE + """
+SELECT trade_date, close, prev_date, move, label FROM index_moves
+"""
+
 POSTS_WITH_MOVES_SQL = LATEST_BARS_CTE + """,
 posts AS (
   SELECT _c0, id, CAST(timezone('UTC', "timestamp") AS DATE) AS date_stock

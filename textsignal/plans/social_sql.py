@@ -2,6 +2,7 @@
 
 from textsignal.plans.forum_sql import FORUM_CTE
 from textsignal.plans.headlines_sql import HEADLINE_TOKENS_CTE
+from textsignal.plans.market_sql import INDEX_MOVES_CTE
 
 # Forum documents with word-list counts, and short posts per day with word-list counts.
 SENTIMENT_CTE = FORUM_CTE + """,
@@ -110,7 +111,28 @@ SELECT date_stock, move, label, score,
 FROM post_scores
 """
 
-CASHTAG_SENTIMENT_MOVES_SQL = SENTIMENT_CTE + """,
+TWEET_LEXICON_PREDICT_SQL = HEADLINE_TOKENS_CTE + "," + INDEX_MOVES_CTE.strip()[len("WITH"):] + """,
+tweet_posts AS (
+  SELECT *, CAST(timezone('UTC', created_at) AS DATE) AS day
+  FROM tweets QUALIFY row_number() OVER (PARTITION BY tweet_id) = 1
+),
+tweet_words AS (
+  SELECT day, w AS word
+  FROM (SELECT day, unnest(regexp_extract_all(lower(text), '[0-9a-z]+')) AS w FROM tweet_posts)
+  WHERE w <> 'b'
+),
+tweet_scores AS (
+  SELECT w.day, sum(coalesce(l.score, 0.0)) AS score
+  FROM tweet_words w LEFT JOIN lexicon l ON l.word = w.word GROUP BY w.day
+)
+SELECT s.day, (SELECT CAST(count(*) AS BIGINT) FROM tweet_posts p WHERE p.day = s.day) AS posts,
+       s.score, CASE WHEN s.score > 1e-9 THEN 1 ELSE 0 END AS prediction, m.move, m.label,
+       (CASE WHEN s.score > 1e-9 THEN 1 ELSE 0 END) = m.label AS correct
+FROM tweet_scores s LEFT JOIN index_moves m ON m.trade_date = s.day
+"""
+
+# Short posts per day and cashtag with their word-list counts, and price changes per symbol.
+CASHTAG_CTE = SENTIMENT_CTE + """,
 latest AS (
   SELECT * FROM price_quotes
   QUALIFY row_number() OVER (
@@ -144,6 +166,31 @@ per_tag AS (
          CAST(sum(positive) AS BIGINT) AS positive, CAST(sum(negative) AS BIGINT) AS negative
   FROM tagged GROUP BY day, cashtag
 )
+"""
+
+STOCK_SENTIMENT_LEAD_SQL = CASHTAG_CTE + """,
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS at FROM changes
+),
+scores AS (
+  SELECT substr(cashtag, 2) AS symbol, day,
+         CAST(positive - negative AS DOUBLE) / (positive + negative) AS score
+  FROM per_tag WHERE positive + negative > 0
+),
+pairs AS (
+  SELECT s.symbol, h.horizon, s.score, n.change_pct
+  FROM scores s CROSS JOIN (SELECT CAST(unnest(range(1, 6)) AS INTEGER) AS horizon) h
+  JOIN numbered n ON n.symbol = s.symbol AND n.change_pct IS NOT NULL
+   AND n.at = h.horizon + (SELECT count(*) FROM changes c
+                           WHERE c.symbol = s.symbol AND c.trade_date <= s.day)
+)
+SELECT symbol, horizon, CAST(count(*) AS BIGINT) AS days,
+       CASE WHEN max(score) <> min(score) AND max(change_pct) <> min(change_pct)
+            THEN corr(score, change_pct) END AS correlation
+FROM pairs GROUP BY symbol, horizon
+"""
+
+CASHTAG_SENTIMENT_MOVES_SQL = CASHTAG_CTE + """
 SELECT t.day, t.cashtag, t.posts, t.positive, t.negative,
        CASE WHEN t.positive + t.negative > 0
             THEN CAST(t.positive - t.negative AS DOUBLE) / (t.positive + t.negative) END AS score,

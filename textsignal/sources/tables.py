@@ -42,6 +42,8 @@ PRICE_QUOTES_SCHEMA = T.StructType(
     ]
 )
 
+INDEX_QUOTES_SCHEMA = T.StructType([f for f in PRICE_QUOTES_SCHEMA if f.name != "symbol"])
+
 TWEETS_SCHEMA = T.StructType(
     [
         T.StructField("tweet_id", T.LongType()),
@@ -66,6 +68,7 @@ SCHEMAS = {
     "forum_posts": FORUM_POSTS_SCHEMA,
     "headline_days": HEADLINE_DAYS_SCHEMA,
     "price_quotes": PRICE_QUOTES_SCHEMA,
+    "index_quotes": INDEX_QUOTES_SCHEMA,
     "tweets": TWEETS_SCHEMA,
     "sentiment_words": SENTIMENT_WORDS_SCHEMA,
     "topic_keywords": TOPIC_KEYWORDS_SCHEMA,
