@@ -25,3 +25,15 @@ def test_move_rationale_rows_and_lists(spark, data_root):
         assert r["movers"] is None or len(r["movers"]) <= 3
     one_day = rows[0]["date_stock"].isoformat()
     assert reports.move_rationale(spark, folder, days=[one_day]).count() >= 1
+
+
+def test_terms_speak_for_the_direction_of_the_day(spark):
+    """Made-up counts: 'rally' belongs to up days, 'fear' to down days and 'index' to both."""
+    rows = [(d, d % 2, w, n) for d in range(6) for w, n in [("rally" if d % 2 else "fear", 2), ("index", 3)]]
+    counts = spark.createDataFrame(rows + [(1, 1, "fear", 1)], "day int, label int, term string, n int")
+    docs = counts.select("day", "label").distinct()
+    found = reports.telling_terms(counts.drop("label"), docs, ["day"]).collect()
+    for row in found:
+        assert row.key_terms[0] == ("rally" if row.day % 2 else "fear")
+        assert ("fear" if row.day % 2 else "rally") not in row.key_terms
+    assert len(found) == 6

@@ -1,110 +1,79 @@
-"""A distributed, blocked Bloom filter for approximate semi joins.
-
-The filter is built with DataFrame aggregates and probed with one equi-join:
-every key maps to one 512-bit block (eight longs) and sets ``k`` bits inside it
-(independent hash slices). Building groups key bits by block; probing joins each row to
-its key's block and tests the ``k`` bits. No false negatives; the false-positive
-rate depends on the bits per key (Bloom 1970; blocked layout after Putze,
-Sanders and Singler 2007).
-
-A standard filter for ``n`` keys at rate ``p`` needs ``-n ln p / (ln 2)^2`` bits and
-``ln 2`` times bits-per-key hashes. Blocks load unevenly, so this layout takes
-twice those bits and three quarters of those hashes, which brings the expected
-rate back under ``p`` (about 4.5e-10 for p = 1e-9).
+"""A distributed, split-block Bloom filter for approximate semi joins.
+
+The filter is built with DataFrame aggregates and probed with one equi-join. Every key maps to one
+512-bit block of eight longs and sets the same number of bits in each of them, so a key is eight
+masks made of shifts (Bloom 1970; blocks after Putze, Sanders and Singler 2007). No false
+negatives; the false-positive rate depends on the bits per key.
+
+A standard filter for ``n`` keys at rate ``p`` needs ``-n ln p / (ln 2)^2`` bits and ``ln 2`` times
+bits-per-key hashes. Blocks load unevenly, so this layout takes twice those bits and about three
+quarters of those hashes, which keeps the expected rate under ``p``.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 512
+BLOCK_WORDS = 8
 WORD_BITS = 64
-BLOCK_WORDS = BLOCK_BITS // WORD_BITS
-
-
-def _bit_mask(bit: Column) -> Column:
-    """The long with only ``bit`` (0..63) set, from a literal table of the 64 masks."""
-    masks = F.array(*[F.lit((1 << i) if i < 63 else -(1 << 63)).cast("long") for i in range(WORD_BITS)])
-    return F.element_at(masks, bit.cast("int") + 1)
+BLOCK_BITS = BLOCK_WORDS * WORD_BITS
 
 
 @dataclass(frozen=True)
 class BloomSpec:
+    """Number of blocks, and of bits that a key sets in each word of its block."""
+
     blocks: int
-    hashes: int
+    bits_per_word: int
     seed: int = 17
 
     @staticmethod
     def for_keys(n: int, fpp: float = 1e-9, seed: int = 17) -> "BloomSpec":
-        n = max(n, 1)
-        bits = 2 * (-n * math.log(fpp) / math.log(2) ** 2)
-        hashes = max(1, round(0.75 * math.log(2) * bits / (2 * n)))
-        return BloomSpec(blocks=max(1, math.ceil(bits / BLOCK_BITS)), hashes=hashes, seed=seed)
+        per_key = -math.log(fpp) / math.log(2) ** 2
+        hashes = 0.75 * math.log(2) * per_key
+        return BloomSpec(
+            blocks=math.ceil(2 * per_key * max(n, 1) / BLOCK_BITS),
+            bits_per_word=math.ceil(hashes / BLOCK_WORDS),
+            seed=seed,
+        )
 
 
 def _block(key: Column, spec: BloomSpec) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(spec.seed)), F.lit(spec.blocks))
 
 
-def _positions(key: Column, spec: BloomSpec) -> Column:
-    """The ``hashes`` bit positions (0..511) of a key inside its block.
+def _masks(key: Column, spec: BloomSpec) -> list[Column]:
+    """The bits of a key in each word of its block.
 
-    Each position is its own 9-bit slice of one of a few independent 64-bit hashes
-    of the key (seven slices per hash). Double hashing inside a block would allow
-    only 512 x 256 distinct position patterns, far too few for a rate near 1e-9.
+    Every bit position is its own six-bit slice of one of a few independent 64-bit hashes.
     """
-    per_hash = 63 // 9
-    hashes = [
-        F.xxhash64(key, F.lit(spec.seed + 1 + t)) for t in range(math.ceil(spec.hashes / per_hash))
-    ]
-    slots = [
-        F.shiftright(hashes[i // per_hash], 9 * (i % per_hash)).bitwiseAND(F.lit(BLOCK_BITS - 1))
-        for i in range(spec.hashes)
-    ]
-    return F.array(*slots)
-
-
-def _required_words(key: Column, spec: BloomSpec) -> Column:
-    """The key's bits as the 8 words of its block (a key sets bits only in its own block)."""
-    positions = _positions(key, spec)
-    words = F.sequence(F.lit(0), F.lit(BLOCK_WORDS - 1))
-    return F.transform(
-        words,
-        lambda w: F.aggregate(
-            F.filter(positions, lambda p: (p / WORD_BITS).cast("int") == w),
-            F.lit(0).cast("long"),
-            lambda acc, p: acc.bitwiseOR(_bit_mask(p % WORD_BITS)),
-        ),
-    )
+    per_hash = 10
+    one = F.lit(1).cast("long")
+    bits = []
+    for i in range(BLOCK_WORDS * spec.bits_per_word):
+        hashed = F.xxhash64(key, F.lit(spec.seed + 1 + i // per_hash))
+        place = F.shiftright(hashed, 6 * (i % per_hash)).bitwiseAND(F.lit(WORD_BITS - 1))
+        bits.append(F.call_function("shiftleft", one, place.cast("int")))
+    return [reduce(Column.bitwiseOR, bits[w::BLOCK_WORDS]) for w in range(BLOCK_WORDS)]
 
 
 def build(keys: DataFrame, key: str, spec: BloomSpec) -> DataFrame:
-    """The filter: one row per used block, (block, w0..w7) with the OR of its keys' words."""
-    required = keys.select(
-        _block(F.col(key), spec).alias("block"), _required_words(F.col(key), spec).alias("req")
-    )
-    return required.groupBy("block").agg(
-        *[F.bit_or(F.element_at("req", w + 1)).alias(f"w{w}") for w in range(BLOCK_WORDS)]
+    """The filter: one row per used block, (block, w0..w7) with the OR of its keys' masks."""
+    masks = _masks(F.col(key), spec)
+    return keys.groupBy(_block(F.col(key), spec).alias("block")).agg(
+        *[F.bit_or(mask).alias(f"w{w}") for w, mask in enumerate(masks)]
     )
 
 
 def might_contain(df: DataFrame, key: str, bloom: DataFrame, spec: BloomSpec) -> DataFrame:
-    """Rows of ``df`` whose key passes the filter (every member passes).
-
-    The key's required words are computed on its own side before the join, so the
-    membership test after the join is a plain conjunction of mask comparisons.
-    """
-    probe = df.withColumn("_block", _block(F.col(key), spec)).withColumn(
-        "_req", _required_words(F.col(key), spec)
+    """Rows of ``df`` whose key passes the filter (every member passes)."""
+    joined = df.withColumn("_block", _block(F.col(key), spec)).join(
+        bloom.withColumnRenamed("block", "_block"), "_block"
     )
-    joined = probe.join(bloom.withColumnRenamed("block", "_block"), "_block")
-    test = None
-    for w in range(BLOCK_WORDS):
-        need = F.element_at("_req", w + 1)
-        ok = F.col(f"w{w}").bitwiseAND(need) == need
-        test = ok if test is None else (test & ok)
-    return joined.where(test).drop("_block", "_req", *[f"w{w}" for w in range(BLOCK_WORDS)])
+    tests = [F.col(f"w{w}").bitwiseAND(m) == m for w, m in enumerate(_masks(F.col(key), spec))]
+    return joined.where(reduce(Column.__and__, tests)).select(*df.columns)

@@ -6,7 +6,7 @@ column expressions. Documents that agree on all ``rows`` values of some band
 become candidates (an equi-join on band and bucket); every candidate pair is
 scored with its exact Jaccard similarity, and each test document keeps its best
 candidate. A pair of similarity J is a candidate with probability
-1 - (1 - J^rows)^bands: with 60 bands of 4 rows, 0.98 at J = 0.5, 0.09 at J = 0.2.
+1 - (1 - J^rows)^bands: with 100 bands of 5 rows, 0.96 at J = 0.5, 0.03 at J = 0.2.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def band_buckets(signature: str, bands: int, rows: int) -> F.Column:
     )
 
 
-def nearest_candidates(sets: DataFrame, bands: int = 60, rows: int = 4, seed: int = 7) -> DataFrame:
+def nearest_candidates(sets: DataFrame, bands: int = 100, rows: int = 5, seed: int = 7) -> DataFrame:
     """Per test document, the best training document among its LSH candidates.
 
     Output: edition, day, train_edition, train_day, jaccard (exact for that pair);

@@ -152,4 +152,4 @@ def bloom_thread_filter(spark: SparkSession, folder: str, fpp: float = 1e-9) ->
     posts = _posts(spark, folder)
     ids = th.matching_thread_ids(posts)
     spec = BloomSpec.for_keys(ids.count(), fpp)
-    return might_contain(th.distinct_posts(posts), "id", build(ids, "id", spec), spec)
+    return th.distinct_posts(might_contain(posts, "id", build(ids, "id", spec), spec))

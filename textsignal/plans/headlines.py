@@ -18,7 +18,7 @@ from textsignal.operators import similarity as sim
 from textsignal.operators.lsh import nearest_candidates
 from textsignal.operators.threads import matching_thread_ids
 from textsignal.plans.ingest import split_headlines
-from textsignal.session import run_dir
+from textsignal.session import run_dir, written
 from textsignal.sources.tables import read_table
 
 KEY = ["edition", "day"]
@@ -300,4 +300,4 @@ def headline_nearest_day_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def jaccard_lsh(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate nearest training document per test document by MinHash LSH."""
-    return nearest_candidates(_word_sets(_tokens(spark, folder)))
+    return nearest_candidates(written(_word_sets(_tokens(spark, folder)), "word_sets"))

@@ -10,28 +10,29 @@ from pyspark.sql import functions as F
 from textsignal.operators import features as ft
 from textsignal.operators import market as mk
 from textsignal.operators import threads as th
+from textsignal.operators.term_bayes import fit_term_bayes
+from textsignal.session import written
 from textsignal.sources.tables import read_table
 
 DOC_KEY = ["date_stock", "move"]
 
 
-def distinctive_terms(
-    texts: DataFrame, key: Sequence[str], docs: DataFrame, k: int = 5
-) -> DataFrame:
-    """Per document, its ``k`` terms with the highest tf-idf against all documents.
+def telling_terms(counts: DataFrame, docs: DataFrame, key: Sequence[str], k: int = 5) -> DataFrame:
+    """Per document, up to ``k`` terms that speak most for the direction of its own move.
 
-    ``texts`` holds the text of each document (one or more rows per key), ``docs``
-    one row per document. tf is the term's count in the document, idf =
-    ln(documents / documents with the term); stop words are left out. Ties go to
-    the smaller term.
+    ``counts`` has (key..., term, n) and ``docs`` (key..., label). A term's pull is the log of its
+    share of the words of up days over that of down days. A document's terms are ranked by pull
+    times occurrences, towards its label; terms of one document alone, or that pull the other way,
+    are left out. Ties go to the smaller term.
     """
-    terms = ft.document_terms(texts, key)
-    total = docs.select(F.count(F.lit(1))).scalar()
-    spread = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    weighted = terms.join(spread, "term").withColumn(
-        "tfidf", F.col("n") * F.log(total / F.col("df"))
-    )
-    in_doc = Window.partitionBy(*key).orderBy(F.desc("tfidf"), "term")
+    group = F.lit("all").alias("group")
+    model = fit_term_bayes(docs.select("*", group), counts.select("*", group), ["group", *key], ["group"])
+    per_token = model.groups.select("per_token").scalar()
+    pulls = model.terms.select("term", (F.col("ratio") - per_token).alias("pull"))
+    towards = F.when(F.col("label") == 1, F.col("pull")).otherwise(-F.col("pull"))
+    weighted = counts.join(pulls, "term").join(docs.select(*key, "label"), list(key))
+    weighted = weighted.withColumn("weight", F.col("n") * towards).where("weight > 0")
+    in_doc = Window.partitionBy(*key).orderBy(F.desc("weight"), "term")
     top = weighted.withColumn("r", F.row_number().over(in_doc)).where(F.col("r") <= k)
     return top.groupBy(*key).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("r", "term"))), lambda s: s["term"]).alias(
@@ -54,16 +55,15 @@ def top_movers(quotes: DataFrame, k: int = 3) -> DataFrame:
 
 
 def move_rationale(spark: SparkSession, folder: str, days: Sequence[str] | None = None) -> DataFrame:
-    """Why the index rose or fell: each day's distinctive forum terms and its biggest movers.
+    """Why the index rose or fell: the day's forum terms that speak for it, and its biggest movers.
 
     One row per daily topic document (optionally only the given days): the move,
-    its up/down label, the five most distinctive terms of that day's index-thread
-    comments and the three symbols that moved most that day.
+    its up/down label, the five terms of that day's index-thread comments that are
+    most typical of days with the same label, and the three symbols that moved most.
     """
-    # Counted from comment rows clustered by day: no day is held as one string.
     rows = th.unique_topic_rows(read_table(spark, folder, "forum_posts"))
     docs = rows.select(*DOC_KEY).distinct().withColumn("label", th.direction_label(F.col("move")))
-    terms = distinctive_terms(rows, DOC_KEY, docs)
+    terms = telling_terms(written(ft.document_terms(rows, DOC_KEY), "term_counts"), docs, DOC_KEY)
     movers = top_movers(read_table(spark, folder, "price_quotes")).withColumnRenamed(
         "trade_date", "date_stock"
     )

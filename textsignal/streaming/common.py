@@ -9,6 +9,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: Rows of a micro-batch per task that writes them, at most about this many.
+ROWS_PER_SHARE = 1_000_000
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True if ``path`` is a folder, in whatever file system it names; an error if it is missing."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -47,8 +51,10 @@ def month_of(day) -> F.Column:
 def store_batch(batch: DataFrame, store: str, epoch_id: int, partition_by: str | None = None) -> None:
     """Write a micro-batch below ``store/epoch=<id>``; a replay of the same batch overwrites it."""
     if partition_by:
-        # One task per partition value, so each value gets one file rather than one per task.
-        batch.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(
+        # A small batch gets one file per partition value; a large one is shared by more tasks.
+        shares = batch.count() // ROWS_PER_SHARE + 1
+        share = F.pmod(F.xxhash64(*batch.columns), F.lit(shares))
+        batch.repartition(partition_by, share).write.mode("overwrite").partitionBy(partition_by).parquet(
             f"{store}/epoch={epoch_id}"
         )
     else:

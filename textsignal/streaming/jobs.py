@@ -169,10 +169,13 @@ def start_topic_corpus(posts: DataFrame, out: str, checkpoint: str) -> Streaming
             store_batch(new_ids, ids_store, epoch_id)
             stored = read_store(spark, rows_store, usable.schema)
             months = set(distinct_values(usable, "month"))
-            months |= set(distinct_values(stored.join(new_ids, "id", "left_semi"), "month"))
+            known = spark.read.schema("id string, epoch long").parquet(ids_store)
+            earlier = known.where(F.col("epoch") < epoch_id)
+            first_match = new_ids.join(earlier, "id", "left_anti")
+            months |= set(distinct_values(stored.join(first_match, "id", "left_semi"), "month"))
             if not months:
                 return
-            ids = read_store(spark, ids_store, new_ids.schema).select("id").distinct()
+            ids = known.select("id").distinct()
             touched = stored.where(F.col("month").isin(list(months)))
             docs = th.label_documents(th.daily_documents(th.thread_rows(touched, ids)))
             docs = docs.withColumn("month", month_of(F.col("date_stock")))
