@@ -151,8 +151,8 @@ def document_vectors(
     size = len(terms)
 
     @F.udf(VectorUDT())
-    def sparse(entries):
-        return Vectors.sparse(size, [(e["at"], float(e["n"])) for e in entries or []])
+    def sparse(places, counts):
+        return Vectors.sparse(size, places or [], counts or [])
 
     places = docs.sparkSession.createDataFrame(
         pa.table({"term": pa.array(terms, pa.string()), "at": pa.array(range(size), pa.int32())})
@@ -160,13 +160,13 @@ def document_vectors(
     found = counts.join(places, "term").groupBy(*key).agg(
         F.count(F.lit(1)).alias("terms"),
         F.sum("n").alias("tokens"),
-        F.sort_array(F.collect_list(F.struct("at", "n"))).alias("_entries"),
+        F.sort_array(F.collect_list(F.struct("at", F.col("n").cast("double").alias("n")))).alias("_entries"),
     )
     return docs.join(found, list(key), "left").select(
         *docs.columns,
         F.coalesce("terms", F.lit(0)).cast("bigint").alias("terms"),
         F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
-        sparse("_entries").alias("counts"),
+        sparse("_entries.at", "_entries.n").alias("counts"),
     )
 
 
