@@ -3,11 +3,15 @@
 Two character Markov models, one of random strings and one of the ordinary identifiers of the
 corpus, give every long token a log-likelihood ratio. Tokens that are far likelier to be random
 than ordinary are reported beside what the rules find. All of it is column expressions.
+
+Very long texts are worked on in parts, so that neither an endless token nor a text full of secrets
+takes time that grows with the square of its length.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +36,8 @@ THRESHOLD = 2.0
 TRAINING_TEXTS = 10_000
 RANDOM_SAMPLES = 5_000
 _CODES = 128
+#: Elements that one pass over a part of an array takes.
+_PART = 256
 
 
 def labelled_tokens(docs: DataFrame, text: str = "text", bound: int = TRAINING_TEXTS) -> DataFrame:
@@ -85,13 +91,59 @@ def fit_randomness(samples: DataFrame) -> list[float]:
 def randomness(token: Column, ratios: list[float]) -> Column:
     """Log-likelihood ratio of a token, averaged over its pairs of characters."""
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
+    # Code 0 is in no token, and its ratios are 0.
+    begin = F.struct(F.lit(0).alias("code"), F.lit(0.0).alias("total"))
+
+    def step(seen: Column, character: Column) -> Column:
+        code = F.ascii(character)
+        ratio = F.get(table, seen["code"] * _CODES + code)
+        return F.struct(code.alias("code"), (seen["total"] + ratio).alias("total"))
+
+    total = F.aggregate(F.split(token, ""), begin, step, lambda seen: seen["total"])
+    return total / (F.length(token) - 1)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _parts(items: Column) -> Column:
+    """The array cut into arrays of ``_PART`` elements."""
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(_PART))
+        return F.transform(starts, lambda at: F.slice(whole, at, _PART))
+
+    return _bound(items, cut)
+
+
+def _no_spans() -> Column:
+    return F.array().cast("array<struct<start: int, rank: int, end: int>>")
+
+
+def _collect_spans(
+    items: Column,
+    begin: dict[str, Column],
+    add: Callable[[Column, Column], Column],
+    finish: Callable[[Column], Column] = lambda seen: seen["spans"],
+) -> Column:
+    """Aggregate whose state holds the fields of ``begin`` and a growing array ``spans``.
+
+    Spark copies the state at every step, so spans are gathered for each part first.
+    """
+
+    def add_part(seen: Column, part: Column) -> Column:
+        carried = [seen[name].alias(name) for name in begin]
+
+        def joined(end: Column) -> Column:
+            spans = F.concat(seen["spans"], end["spans"]).alias("spans")
+            return F.struct(*[end[name].alias(name) for name in begin], spans)
 
-    def step(total: Column, at: Column) -> Column:
-        first, second = F.ascii(F.substr(token, at)), F.ascii(F.substr(token, at + 1))
-        return total + F.get(table, first * _CODES + second)
+        return F.aggregate(part, F.struct(*carried, _no_spans().alias("spans")), add, joined)
 
-    pairs = F.length(token) - 1
-    return F.aggregate(F.sequence(F.lit(1), pairs), F.lit(0.0), step) / pairs
+    first = F.struct(*[value.alias(name) for name, value in begin.items()], _no_spans().alias("spans"))
+    return F.aggregate(_parts(items), first, add_part, finish)
 
 
 def _spans(text: Column, pattern: str, rank: int, accepted: Column) -> Column:
@@ -104,8 +156,6 @@ def _spans(text: Column, pattern: str, rank: int, accepted: Column) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         accepted.alias("accepted"),
     )
-    none = F.array().cast("array<struct<start: int, rank: int, end: int>>")
-    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
     def add(seen: Column, part: Column) -> Column:
         start = seen["at"] + F.length(part["gap"])
@@ -114,8 +164,30 @@ def _spans(text: Column, pattern: str, rank: int, accepted: Column) -> Column:
         spans = F.when(part["accepted"], F.concat(seen["spans"], F.array(span)))
         return F.struct(end.alias("at"), F.coalesce(spans, seen["spans"]).alias("spans"))
 
-    found = F.aggregate(zipped, begin, add, lambda seen: seen["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    found = _collect_spans(zipped, {"at": F.lit(0)}, add)
+    return F.when(text.rlike(pattern), found).otherwise(_no_spans())
+
+
+def _without_touched(spans: Column) -> Column:
+    """Drop the random spans that overlap one of a rule; ``spans`` are sorted by start.
+
+    A random span waits until the next span shows that no rule begins inside it.
+    """
+
+    def add(seen: Column, span: Column) -> Column:
+        by_rule = span["rank"] < len(RULES)
+        clear = F.filter(seen["waiting"], lambda w: ~by_rule | (w["end"] <= span["start"]))
+        reported = F.when(by_rule, F.array(span)).otherwise(_no_spans())
+        waits = ~by_rule & (span["start"] >= seen["rule_end"])
+        rule_end = F.when(by_rule, F.greatest(seen["rule_end"], span["end"]))
+        return F.struct(
+            F.coalesce(rule_end, seen["rule_end"]).alias("rule_end"),
+            F.when(waits, F.array(span)).otherwise(_no_spans()).alias("waiting"),
+            F.concat(seen["spans"], clear, reported).alias("spans"),
+        )
+
+    begin = {"rule_end": F.lit(0), "waiting": _no_spans()}
+    return _collect_spans(spans, begin, add, lambda seen: F.concat(seen["spans"], seen["waiting"]))
 
 
 def _rule_spans(text: Column, rank: int) -> Column:
@@ -143,27 +215,18 @@ def find_secrets(
     content = F.coalesce(F.col(text), F.lit(""))
     tokens = F.regexp_extract_all(content, F.lit(TOKEN), F.lit(0))
     likely = F.transform(tokens, lambda t: randomness(t, ratios) >= threshold)
-    by_rule = F.concat(*[_rule_spans(content, rank) for rank in range(len(RULES))])
-    found = docs.withColumn("_rule", by_rule).withColumn(
-        "_random", _spans(content, TOKEN, len(RULES), likely)
-    )
-
-    def untouched(span: Column) -> Column:
-        return ~F.exists(
-            "_rule", lambda r: (r["start"] < span["end"]) & (span["start"] < r["end"])
-        )
-
-    spans = F.array_sort(F.concat("_rule", F.filter("_random", untouched)))
+    by_rule = [_rule_spans(content, rank) for rank in range(len(RULES))]
+    spans = F.array_sort(F.concat(*by_rule, _spans(content, TOKEN, len(RULES), likely)))
     kinds = F.array(*[F.lit(name) for name in names])
-    return found.withColumn(
+    return docs.withColumn(
         "secrets",
         F.transform(
-            spans,
+            _without_touched(spans),
             lambda s: F.struct(
                 F.get(kinds, s["rank"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")
             ),
         ),
-    ).drop("_rule", "_random")
+    )
 
 
 def redact_secrets(
@@ -174,17 +237,39 @@ def redact_secrets(
     Overlapping secrets become one mark. Texts without secrets, null ones too, are unchanged.
     """
     content = F.col(text)
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def cut(seen: Column, span: Column) -> Column:
-        kept = F.substr(content, seen["at"] + 1, span["start"] - seen["at"])
-        out = F.when(span["start"] >= seen["at"], F.concat(seen["out"], kept, F.lit(mark)))
-        return F.struct(
-            F.greatest(seen["at"], span["end"]).alias("at"), F.coalesce(out, seen["out"]).alias("out")
-        )
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("texts"))
+
+    def cut_part(seen: Column, part: Column) -> Column:
+        """Add the text from where the last part ended up to the last secret of this one."""
+        stop = F.get(part, F.size(part) - 1)["start"]
+        passage = F.substr(content, seen["at"] + 1, F.greatest(stop - seen["at"], F.lit(0)))
+
+        def cut(within: Column) -> Column:
+            def add(done: Column, span: Column) -> Column:
+                kept = F.substr(within, done["at"] - seen["at"] + 1, span["start"] - done["at"])
+                out = F.when(span["start"] >= done["at"], F.concat(done["out"], kept, F.lit(mark)))
+                return F.struct(
+                    F.greatest(done["at"], span["end"]).alias("at"),
+                    F.coalesce(out, done["out"]).alias("out"),
+                )
+
+            start = F.struct(seen["at"].alias("at"), F.lit("").alias("out"))
+            return F.aggregate(
+                part,
+                start,
+                add,
+                lambda end: F.struct(
+                    end["at"].alias("at"), F.array_append(seen["texts"], end["out"]).alias("texts")
+                ),
+            )
+
+        return _bound(passage, cut)
 
     clean = F.aggregate(
-        "secrets", begin, cut, lambda seen: F.concat(seen["out"], F.substr(content, seen["at"] + 1))
+        _parts(F.col("secrets")),
+        begin,
+        cut_part,
+        lambda seen: F.concat(F.array_join(seen["texts"], ""), F.substr(content, seen["at"] + 1)),
     )
     found = find_secrets(docs, ratios, text)
     return found.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(content)).drop(
