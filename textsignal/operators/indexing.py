@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_index(df: DataFrame, order_col: str, index_col: str = "idx", prefix: int = 2) -> DataFrame:
+def dense_index(df: DataFrame, order_col: str, index_col: str = "idx", prefix: int = 3) -> DataFrame:
     """Number the distinct values of ``order_col`` from 1 in ascending (byte) order.
 
     Rows are grouped by the first ``prefix`` characters of the value. Prefix order
@@ -23,7 +23,7 @@ def dense_index(df: DataFrame, order_col: str, index_col: str = "idx", prefix: i
     offsets = sizes.select(
         "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-    indexed = ranked.join(F.broadcast(offsets), "_bucket")
+    indexed = ranked.join(offsets, "_bucket")
     return indexed.withColumn(index_col, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
         "_bucket", "_local", "_offset"
     )
