@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,26 @@ def test_classifier_separates_unseen_texts(spark, fit, label, mark, flip):
     assert right / len(unseen) > 0.95
 
 
+def test_toxicity_of_a_text_does_not_grow_with_its_length(spark):
+    rng = random.Random(4)
+    syllables = [a + b for a in "bdfgklmnprstvz" for b in ("a", "en", "i", "or", "u")]
+
+    def prose(chars):
+        words = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(chars // 4)]
+        return " ".join(words)[:chars]
+
+    # Made-up insult, invented for the test.
+    rows = [(i, prose(600) + " blorgface " * (i % 8 == 0) + prose(600), int(i % 8 == 0)) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.drop("text"))
+    # No letter of the insult, so nothing but its length could make this text look toxic.
+    clean = "".join(rng.choices("dhijkmnpqstuvwxyz ", k=500_000))
+    places = (0, 1_245, 2_495, 250_000, 499_990)
+    scores = 1 / (1 + np.exp(-model.margins([clean, *[clean[:a] + " blorgface " + clean[a:] for a in places]])))
+    assert scores[0] < 0.3
+    assert min(scores[1:]) > 0.3
+
+
 def test_nothing_to_learn_from_scores_one_half(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")

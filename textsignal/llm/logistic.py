@@ -7,7 +7,7 @@ method is McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +31,7 @@ class Ftrl:
     l2: float = 1.0
     epochs: int = 3
 
-    def fit(self, rows: list, labels: np.ndarray, size: int) -> np.ndarray:
+    def fit(self, rows: Sequence, labels: np.ndarray, size: int) -> np.ndarray:
         """Weights of ``size`` features; the last one is the intercept and carries no penalty."""
         z, n = np.zeros(size), np.zeros(size)
         l1, l2 = np.full(size, self.l1), np.full(size, self.l2)
@@ -70,6 +70,12 @@ def labelled_sample(
     return stored(chosen.join(known.where(slot < share), key).select(key, "text", "label"), "sample")
 
 
+def dealt(sample: DataFrame, shares: int, key: str) -> DataFrame:
+    """The sample with its ``share``, and the ``order`` that makes learning repeatable."""
+    order = F.xxhash64(key)
+    return sample.select("text", "label", order.alias("order"), F.pmod(order, F.lit(shares)).alias("share"))
+
+
 def per_share(sample: DataFrame, shares: int, work: Callable, key: str) -> list[np.ndarray]:
     """Run ``work(texts, labels) -> array`` on ``shares`` disjoint parts; returns the arrays.
 
@@ -81,10 +87,7 @@ def per_share(sample: DataFrame, shares: int, work: Callable, key: str) -> list[
         result = work(rows["text"].tolist(), rows["label"].to_numpy(dtype=float))
         return pd.DataFrame({"result": [result.astype("<f4").tobytes()]})
 
-    dealt = sample.select("text", "label", F.xxhash64(key).alias("order")).groupBy(
-        F.pmod("order", F.lit(shares)).alias("share")
-    )
-    rows = dealt.applyInPandas(run, "result binary").collect()
+    rows = dealt(sample, shares, key).groupBy("share").applyInPandas(run, "result binary").collect()
     return [np.frombuffer(row.result, dtype="<f4") for row in rows]
 
 
