@@ -1,7 +1,7 @@
 """Licence scans: look up the digest of a text's canonical form among those of known licences.
 
 The canonical form leaves out what differs between copies of one licence: case, punctuation, line
-breaks, copyright lines and variant spellings. Two texts are the same licence exactly when their
+breaks, list markers, copyright lines, postal addresses and variant spellings. Two texts are the same licence exactly when their
 canonical forms are equal, so the lookup is a hash join and needs no similarity measure.
 """
 
@@ -26,12 +26,23 @@ SPELLINGS = {
     "https:": "http:",
     "©": "(c)",
 }
-COPYRIGHT_LINE = r"(?m)^\W*(copyright\b(?! (notice|holder|law)).*|©.*|\(c\) .*|all rights reserved\W*)$"
+#: Lines that name a holder. Lines of running text can begin with the same words, but go on otherwise.
+COPYRIGHT_LINE = (
+    r"(?m)^\W*((?i:copyright)[ \t]+(?!(?!by )[a-z]|(?i:holders?|owners?|notices?|laws?|licen[cs]es?)\b).*"
+    r"|(?i:\(c\))[ \t]*(\d{4}|by |[<\[]).*|©.*|(?i:all rights reserved)\W*)$"
+)
+#: Numbers and letters of list items, anywhere, as a new line break can put any word first in its line.
+LIST_MARKER = r"(?<![^ ])(?<!version )\(?(\d{1,2}|[a-z]|[ivx]{2,4})[.)] "
+#: The Free Software Foundation has moved, and its licences name its address.
+ADDRESS = r"(51 franklin|59 temple|675 mass)[^.]{1,60}usa\b"
 
 
 def canonical(text: Column) -> Column:
     """Canonical form of a licence text; null counts as empty."""
-    form = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, " ")
+    form = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, " "))
+    form = F.regexp_replace(form, r"\s+", " ")
+    for left_out in (LIST_MARKER, ADDRESS):
+        form = F.regexp_replace(form, left_out, " ")
     for variant, spelling in SPELLINGS.items():
         form = F.replace(form, F.lit(variant), F.lit(spelling))
     return F.trim(F.regexp_replace(form, r"[^\p{L}\p{N}]+", " "))
