@@ -1,4 +1,12 @@
-"""Texts of common open-source licences, and one-line notices that name a licence."""
+"""Texts of common open-source licences, and one-line notices that name a licence.
+
+The longer texts are files in ``licence_files``, each named after its licence.
+"""
+
+from importlib.resources import files
+
+#: What follows in a licence's text tells how to apply it; many copies end here.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -87,3 +95,13 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
 )
+
+
+def long_licences() -> list[tuple[str, str]]:
+    """Name and text of the licences kept as files, with and without what follows their terms."""
+    found = []
+    for file in sorted(files(__package__).joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        found += [(name, text), (name, terms + end), (name, terms)] if end else [(name, text)]
+    return found

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsignal.llm.licence_texts import LICENCES, NOTICES
+from textsignal.llm.licence_texts import LICENCES, NOTICES, long_licences
 
 #: Variant spellings, each with the one it is replaced by, in lower case.
 SPELLINGS = {
@@ -50,7 +50,7 @@ def canonical(text: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """Licence name and text of the full licences and one-line notices that the library knows."""
-    rows = [(name, text) for texts in (LICENCES, NOTICES) for name, text in texts]
+    rows = [(name, text) for texts in (LICENCES, long_licences(), NOTICES) for name, text in texts]
     return spark.createDataFrame(rows, "licence string, text string")
 
 
