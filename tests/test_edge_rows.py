@@ -1,13 +1,14 @@
 """Rows that are rare in the tables: folder tables, line breaks, repeated rows, odd white space."""
 
+import datetime
 import tempfile
 
 import pytest
 
 from textsignal.operators import threads
-from textsignal.plans import headlines
+from textsignal.plans import headlines, market
 from textsignal.sources.csv_io import read_headline_csv
-from textsignal.sources.tables import HEADLINE_DAYS_SCHEMA
+from textsignal.sources.tables import HEADLINE_DAYS_SCHEMA, PRICE_QUOTES_SCHEMA
 from textsignal.streaming import jobs
 
 
@@ -53,3 +54,13 @@ def test_keywords_lose_all_surrounding_space(spark):
     posts = spark.createDataFrame([("t1", "Why ABC fell")], "id string, title string")
     keywords = spark.createDataFrame([(" ABC", "abc\t\n")], "topic string, keyword string")
     assert [tuple(r) for r in threads.topic_thread_ids(posts, keywords).collect()] == [("ABC", "t1")]
+
+
+def test_price_table_keeps_bars_without_a_fetch_time(spark):
+    folder = tempfile.mkdtemp(prefix="textsignal-prices-")
+    day, at = datetime.date(2022, 5, 4), datetime.datetime(2022, 5, 5)
+    bars = [("A", None), ("B", at), ("B", None), ("C", at + datetime.timedelta(days=1))]
+    rows = [(symbol, day, 1.0, 1.0, 1.0, 1.0, 1, fetched) for symbol, fetched in bars]
+    spark.createDataFrame(rows, PRICE_QUOTES_SCHEMA).write.parquet(f"{folder}/price_quotes.parquet")
+    found = market.price_quote_upsert(spark, folder).collect()
+    assert sorted((r.symbol, r.fetched_at) for r in found) == [("A", None), ("B", at), bars[-1]]

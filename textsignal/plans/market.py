@@ -33,13 +33,17 @@ def upsert_price_table(spark: SparkSession, updates: DataFrame, table_path: str
 
 
 def price_quote_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetched bars as a price table: the older half first, then the newer half merged into it."""
+    """Fetched bars as a price table: the older half first, then the newer half merged into it.
+
+    Bars without a fetch time count as older.
+    """
     out = run_dir(spark, "price_quote_upsert")
     quotes = _quotes(spark, folder)
     fetched = F.unix_micros("fetched_at")
     middle = quotes.agg(((F.min(fetched) + F.max(fetched)) / 2).alias("middle")).first().middle
-    upsert_price_table(spark, quotes.where(fetched <= middle), None, f"{out}/older")
-    return upsert_price_table(spark, quotes.where(fetched > middle), f"{out}/older", f"{out}/prices")
+    newer = F.coalesce(fetched > middle, F.lit(False))
+    upsert_price_table(spark, quotes.where(~newer), None, f"{out}/older")
+    return upsert_price_table(spark, quotes.where(newer), f"{out}/older", f"{out}/prices")
 
 
 def price_changes(spark: SparkSession, folder: str) -> DataFrame:
