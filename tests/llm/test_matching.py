@@ -67,6 +67,16 @@ def test_groups_equal_brute_force(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_a_repeated_key_keeps_each_of_its_unique_texts(spark):
+    a, b = "river stone light window garden", "paper morning silver market quiet"
+    rows = [(3, a), (5, a), (5, b), (5, b), (7, a), (8, "one"), (8, "two"), (None, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs, shingle=4)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(
+        map(str, [(3, a), (5, b), (8, "one"), (8, "two"), (None, b)])
+    )
+
+
 def test_crowded_keys_connect_the_same_fingerprints(spark):
     rng = random.Random(5)
     values = set()

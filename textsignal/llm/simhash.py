@@ -135,18 +135,11 @@ def close_links(
     return _links_by_pairs(few, masks, max_distance).unionByName(_links_by_middles(many, max_distance))
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    shingle: int = 5,
-    max_distance: int = 4,
-    text: str = "text",
-    key: str = "doc_id",
-) -> DataFrame:
-    """Per document its fingerprint and the smallest ``key`` of its group.
+def _grouped(docs: DataFrame, shingle: int, max_distance: int, text: str, key: str) -> DataFrame:
+    """Per row of ``docs`` (id, fp, component_id, chosen).
 
-    Returns (``key``, fingerprint long, component_id). A null text counts as empty, and all
-    documents without words share fingerprint 0. Repeated rows give repeated result rows. A null
-    key is never chosen as a group's id unless the group has no other.
+    ``chosen`` marks the rows with the smallest id of their group and, of its fingerprints with that
+    id, the smallest. It is null where the id or those of the whole group are null.
     """
     prints = stored(
         docs.select(F.col(key).alias("id"), fingerprint(F.col(text), shingle).alias("fp")),
@@ -157,13 +150,34 @@ def near_duplicate_groups(
     rooted = distinct.join(roots, distinct.fp == roots.node, "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root")
     )
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_print = rooted.join(groups, "root").select("fp", "component_id")
+    known = F.when(F.col("first_id").isNotNull(), F.struct("first_id", "fp"))
+    groups = rooted.groupBy("root").agg(F.min(known).alias("first"))
+    of_print = rooted.join(groups, "root").select("fp", "first")
     return prints.join(of_print, "fp").select(
-        F.col("id").alias(key), F.col("fp").alias("fingerprint"), "component_id"
+        "id",
+        "fp",
+        F.col("first.first_id").alias("component_id"),
+        ((F.col("id") == F.col("first.first_id")) & (F.col("fp") == F.col("first.fp"))).alias("chosen"),
     )
 
 
+def near_duplicate_groups(
+    docs: DataFrame,
+    shingle: int = 5,
+    max_distance: int = 4,
+    text: str = "text",
+    key: str = "doc_id",
+) -> DataFrame:
+    """Per document its fingerprint and the smallest ``key`` of its group.
+
+    Returns (``key``, fingerprint long, component_id). A null text counts as empty, and all
+    documents without words share fingerprint 0. Repeated rows give repeated result rows. A null
+    key is never chosen as a group's id unless the group has no other.
+    """
+    groups = _grouped(docs, shingle, max_distance, text, key)
+    return groups.select(F.col("id").alias(key), F.col("fp").alias("fingerprint"), "component_id")
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     shingle: int = 5,
@@ -173,18 +187,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one document of each group, the one with the smallest ``key``, with all its columns.
 
-    Of rows that repeat a key one stays. Documents with a null key cannot be told apart and stay.
+    Rows that repeat a key are told apart by their fingerprint, so each group keeps one row even if
+    another group has the same key. Documents with a null key cannot be told apart and stay.
     """
-    groups = near_duplicate_groups(docs, shingle, max_distance, text, key)
+    groups = _grouped(docs, shingle, max_distance, text, key).where("id IS NOT NULL")
     # Few ids go and fewer repeat, so the texts are matched to these small tables in place.
-    per_key = groups.groupBy(key).agg(
-        F.min("component_id").alias("component_id"), F.count("*").alias("rows")
+    per_key = groups.groupBy(F.col("id").alias(key)).agg(
+        F.count("*").alias("rows"),
+        F.array_sort(F.collect_set(F.when(F.col("chosen"), F.col("fp")))).alias("chosen"),
     )
-    dropped = stored(per_key.where(F.col(key) != F.col("component_id")).select(key), "simhash_dropped")
+    dropped = stored(per_key.where("size(chosen) = 0").select(key), "simhash_dropped")
     repeated = stored(
-        per_key.where((F.col(key) == F.col("component_id")) & (F.col("rows") > 1)).select(key),
+        per_key.where("size(chosen) > 0 AND rows > 1").select(key, F.explode("chosen").alias("_fp")),
         "simhash_repeated",
     )
-    single = docs.join(dropped.unionByName(repeated), key, "left_anti")
-    first = docs.join(repeated, key, "left_semi").dropDuplicates([key])
-    return single.unionByName(first).select(*docs.columns)
+    single = docs.join(dropped.unionByName(repeated.select(key)), key, "left_anti")
+    first = (
+        docs.join(repeated.select(key), key, "left_semi")
+        .withColumn("_fp", fingerprint(F.col(text), shingle))
+        .join(repeated, [key, "_fp"], "left_semi")
+        .dropDuplicates([key, "_fp"])
+    )
+    return single.unionByName(first.select(*docs.columns)).select(*docs.columns)
