@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from textsignal.llm import (
     decontamination,
+    divergence,
+    fill_in_middle,
     language,
     licences,
     mixing,
     quality,
+    repeated_lines,
     secret_scan,
     simhash,
     topk,
@@ -152,3 +155,31 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Known licences that a document, or a line of it, consists of."""
     docs = read_table(spark, folder, "documents")
     return licences.find_licences(docs, licences.known_licences(spark))
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, and how many go because a later document has them too."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_lines.drop_repeated_lines(docs).select(
+        "doc_id", "kept.n_lines", "kept.n_dropped", F.sha2("kept.text", 256).alias("kept_sha256")
+    )
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged so that its middle comes last, and the text rebuilt from that."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    restored = fill_in_middle.original_text(F.col("fim.text"), F.col("fim.form"))
+    return fill_in_middle.fill_in_middle(docs).select(
+        "doc_id",
+        "fim.n",
+        "fim.form",
+        "fim.prefix_chars",
+        "fim.middle_chars",
+        F.sha2("fim.text", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that mark each source."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
