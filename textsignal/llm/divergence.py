@@ -36,7 +36,7 @@ MERGED_SLICES = 16
 GRID = 48
 BLOCK = 256
 #: Shares (sources x terms) that one task compares at a time.
-SLICE_CELLS = 4_000_000
+SLICE_CELLS = 250_000
 GROUP = ["lang", "source"]
 
 #: Makes A-Z lower case and every other ASCII character but a-z a space; the bytes of all others stay.

@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsignal.llm.characters import Characters, chunked
@@ -22,7 +22,7 @@ from textsignal.llm.tables import stored
 LONGEST = 5
 #: Labelled texts to learn from, at most about this many.
 TRAINING_TEXTS = 10_000
-#: Most frequent words, and most frequent n-grams of each length, that the model keeps.
+#: Most frequent words, and most frequent n-grams of each length, that the model keeps of a language.
 TABLE_SIZE = 50_000
 UNKNOWN = "und"
 #: Occurrences that a word or n-gram never seen in a language is taken to have there.
@@ -57,10 +57,6 @@ def _counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     yield pd.DataFrame({"n": n, "hash": hashes, "lang": lang, "count": counts})
 
 
-def _row_sum(columns: list[str]) -> Column:
-    return sum((F.coalesce(F.col(f"`{c}`"), F.lit(0)) for c in columns), F.lit(0))
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """Languages, and per size the sorted hashes with their log frequency in each language."""
@@ -70,6 +66,8 @@ class LanguageModel:
 
     def _find(self, n: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         known, logs = self.tables[n]
+        if not len(known):
+            return np.zeros(0, dtype=np.int64), logs
         at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
         hit = np.flatnonzero(known[at] == hashes)
         return hit, logs[at[hit]]
@@ -154,17 +152,22 @@ def fit_language(
     tables = {}
     if not languages:
         return LanguageModel(languages, tables)
+    by_count = Window.partitionBy("n", "lang").orderBy(F.desc("count"), "hash")
+    place = F.min("place").over(Window.partitionBy("n", "hash"))
+    frequent = (
+        counts.withColumn("place", F.row_number().over(by_count))
+        .withColumn("place", place)
+        .where(F.col("place") <= table_size)
+        .select("n", "hash", "lang", "count")
+        .toPandas()
+    )
     for n in range(LONGEST + 1):
-        of_size = counts.where(F.col("n") == n).groupBy("hash")
-        frequent = (
-            of_size.pivot("lang", languages)
-            .agg(F.sum("count"))
-            .orderBy(F.desc(_row_sum(languages)), "hash")
-            .limit(table_size)
-            .toPandas()
-            .sort_values("hash")
-        )
-        size = totals[totals["n"] == n].set_index("lang")["total"].reindex(languages).to_numpy(float)
-        seen = frequent[languages].fillna(0).to_numpy(float)
-        tables[n] = (frequent["hash"].to_numpy(np.int64), np.log((seen + SMOOTHING) / size))
+        of_size = frequent[frequent["n"] == n]
+        known, row = np.unique(of_size["hash"].to_numpy(np.int64), return_inverse=True)
+        seen = np.zeros((len(known), len(languages)))
+        seen[row, np.searchsorted(languages, of_size["lang"])] = of_size["count"]
+        size = totals[totals["n"] == n].set_index("lang")["total"].reindex(languages).fillna(0).to_numpy(float)
+        # What is unseen is equally rare in all languages, however few texts a language has.
+        unseen = SMOOTHING / max(size.max(), 1.0)
+        tables[n] = (known, np.log(seen / np.maximum(size, 1.0) + unseen))
     return LanguageModel(languages, tables)

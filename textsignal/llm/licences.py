@@ -28,8 +28,8 @@ SPELLINGS = {
 }
 #: Lines that name a holder. Lines of running text can begin with the same words, but go on otherwise.
 COPYRIGHT_LINE = (
-    r"(?m)^\W*((?i:copyright)[ \t]+(?!(?!by )[a-z]|(?i:holders?|owners?|notices?|laws?|licen[cs]es?)\b).*"
-    r"|(?i:\(c\))[ \t]*(\d{4}|by |[<\[]).*|©.*|(?i:all rights reserved)\W*)$"
+    r"(?m)^[^\w\n]*((?i:copyright)[ \t]+(?!(?!by )[a-z]|(?i:holders?|owners?|notices?|laws?|licen[cs]es?)\b).*"
+    r"|(?i:\(c\))[ \t]*(\d{4}|by |[<\[]).*|©.*|(?i:all rights reserved)[^\w\n]*+)$"
 )
 #: Numbers and letters of list items, anywhere, as a new line break can put any word first in its line.
 LIST_MARKER = r"(?<![^ ])(?<!version )\(?(\d{1,2}|[a-z]|[ivx]{2,4})[.)] "

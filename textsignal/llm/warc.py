@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import io
 import json
 import posixpath
 import re
@@ -139,6 +140,11 @@ class WrittenFile(WriterCommitMessage):
     name: str | None
 
 
+def _opened(path: str) -> tuple[fs.FileSystem, str]:
+    """The store that a path is in, and the path there; Hadoop's names for S3 are known too."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, path: str, payload: bool):
         self.path, self.payload = path, payload
@@ -156,18 +162,20 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[ArchiveFile]:
         """The files that manifests list, or else every archive in the folder."""
-        store, folder = fs.FileSystem.from_uri(self.path)
-        found = [f.path for f in store.get_file_info(fs.FileSelector(folder)) if f.is_file]
+        store, folder = _opened(self.path)
+        found = [f.path for f in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)) if f.is_file]
         manifests = [p for p in found if posixpath.basename(p).startswith(MANIFEST)]
         if not manifests:
             return [ArchiveFile(p) for p in sorted(found) if re.search(r"\.warc(\.gz)?$", p)]
         names = [n for m in manifests for n in json.loads(store.open_input_stream(m).read())]
         return [ArchiveFile(posixpath.join(folder, name)) for name in sorted(names)]
 
-    def read(self, partition: ArchiveFile) -> Iterator[tuple]:
-        store, _ = fs.FileSystem.from_uri(self.path)
+    def read(self, partition: ArchiveFile | None) -> Iterator[tuple]:
+        if partition is None:  # what Spark asks for when there is no file
+            return
+        store, _ = _opened(self.path)
         with store.open_input_file(partition.path) as raw:
-            stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw
+            stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else io.BufferedReader(raw)
             yield from read_records(stream, self.wanted, self.payload)
 
 
@@ -181,7 +189,7 @@ class WarcWriter(DataSourceWriter):
         first = next(iterator, None)
         if first is None:
             return WrittenFile(None)
-        store, folder = fs.FileSystem.from_uri(self.path)
+        store, folder = _opened(self.path)
         store.create_dir(folder)
         name = f"part-{uuid.uuid4().hex}.warc.gz"
         with store.open_output_stream(posixpath.join(folder, name), compression=None) as out:
@@ -191,7 +199,7 @@ class WarcWriter(DataSourceWriter):
         return WrittenFile(name)
 
     def commit(self, messages: list[WrittenFile | None]) -> None:
-        store, folder = fs.FileSystem.from_uri(self.path)
+        store, folder = _opened(self.path)
         store.create_dir(folder)
         names = [m.name for m in messages if m and m.name]
         with store.open_output_stream(posixpath.join(folder, f"{MANIFEST}{uuid.uuid4().hex}")) as out:
