@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from textsignal.functions.hashing import split_side
 from textsignal.operators import similarity as sim
 from textsignal.operators.bloom import BloomSpec, build, might_contain
-from textsignal.operators.indexing import dense_index
+from textsignal.operators.indexing import dense_index, running_total
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -90,3 +90,11 @@ def test_results_ignore_partitioning(spark, data_root):
     assert sorted(a.collect()) == sorted(b.collect())
     w = Window.orderBy("word")
     assert a.select(F.row_number().over(w)).count() == a.count()
+
+
+@SETTINGS
+@given(st.dictionaries(st.floats(0, 1), st.integers(0, 9), max_size=40))
+def test_running_total_matches_a_plain_sum(spark, values):
+    df = spark.createDataFrame(list(values.items()), "score double, n int")
+    got = {r["score"]: r["below"] for r in running_total(df, "score", "n", "below").collect()}
+    assert got == {s: sum(n for t, n in values.items() if t < s) for s in values}

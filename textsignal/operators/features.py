@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from textsignal.functions.text import ENGLISH_STOP_WORDS, word_tokens
 from textsignal.operators.indexing import dense_index
+from textsignal.session import written
 
 MIN_DF = 2
 VOCAB_SIZE = 262_144
@@ -92,25 +93,16 @@ def vocabulary(train_terms: DataFrame, min_df: int = MIN_DF, vocab_size: int = V
     """Terms in at least ``min_df`` training documents: (term, df, tf).
 
     When more than ``vocab_size`` terms qualify, only the ``vocab_size`` with the most
-    occurrences stay, ties at the cut broken by term. The cut is read from the
-    histogram of occurrence counts (one row per distinct count, far fewer than
-    terms): every term above the cut count is kept, and only the terms exactly at
-    the cut are numbered, by the distributed ``dense_index``.
+    occurrences stay, ties at the cut broken by term.
     """
     stats = train_terms.groupBy("term").agg(
         F.count(F.lit(1)).alias("df"), F.sum("n").alias("tf")
     )
-    eligible = stats.where(F.col("df") >= min_df)
-    histogram = eligible.groupBy("tf").agg(F.count(F.lit(1)).alias("terms"))
-    above = Window.orderBy(F.desc("tf")).rowsBetween(Window.unboundedPreceding, -1)
-    better = histogram.withColumn("better", F.coalesce(F.sum("terms").over(above), F.lit(0)))
-    reachable = better.where(F.col("better") < vocab_size)
-    cut_tf = reachable.select(F.min("tf")).scalar()
-    room = reachable.select(F.lit(vocab_size) - F.min_by("better", "tf")).scalar()
-    above_cut = eligible.where(F.col("tf") > cut_tf)
-    at_cut = dense_index(eligible.where(F.col("tf") == cut_tf), "term", "_pos")
-    at_cut = at_cut.where(F.col("_pos") <= room).drop("_pos")
-    return above_cut.unionByName(at_cut)
+    eligible = written(stats.where(F.col("df") >= min_df), "vocabulary")
+    if eligible.count() <= vocab_size:
+        return eligible
+    best_first = eligible.withColumn("_order", F.struct(-F.col("tf"), "term"))
+    return dense_index(best_first, "_order", "_place").where(F.col("_place") <= vocab_size).drop("_order", "_place")
 
 
 def vocabulary_terms(vocab: DataFrame) -> list[str]:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.operators.indexing import running_total
+
 
 def _ratio(num, den):
     return F.try_divide(num.cast("double"), den.cast("double"))
@@ -39,15 +41,13 @@ def auc_scores(
 ) -> DataFrame:
     """One row: n, exact ROC area of ``score`` (ties count one half) and accuracy.
 
-    Rows are first reduced to one row per distinct score (a partial aggregate); the
-    running count of negatives below each score is then taken over that reduced
-    table, whose size is the number of distinct scores, not the number of rows.
+    Rows are first reduced to one row per distinct score, by a partial aggregate. The number of
+    negatives below each score is then a running total over ranges of scores.
     """
     per_score = df.groupBy(score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-    below = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    ranked = running_total(per_score, score, "neg", "neg_below")
     area = ranked.agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("wins"),
         F.sum("pos").alias("p"),
