@@ -74,18 +74,20 @@ def cross_validate(
     folds: int = 3,
     fold_col: str = "fold",
     parallelism: int = 4,
+    scores: list[tuple[float, int, float | None]] | None = None,
 ) -> TuningResult:
     """Tune the model's own parameter by ``folds``-fold cross-validation on ``train``.
 
     For each grid value and fold, fit on the other folds and score the held-out
     fold by hard-prediction ROC area. The value with the highest mean (ties to the
     smaller value; the default when no fold is defined) is refitted on all of
-    ``train`` and scored on ``test``.
+    ``train`` and scored on ``test``. ``scores`` holds the fold scores if they are known already.
     """
     factory, param, default, values = MODELS[model_name]
     grid = list(grid or values)
 
-    scores = fold_scores(model_name, train, grid, folds, fold_col, parallelism)
+    if scores is None:
+        scores = fold_scores(model_name, train, grid, folds, fold_col, parallelism)
     means = {v: _mean([s for (gv, _, s) in scores if gv == v]) for v in grid}
     defined = [v for v in grid if means[v] is not None]
     if defined:

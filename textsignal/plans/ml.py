@@ -28,7 +28,7 @@ from textsignal.operators import metrics
 from textsignal.operators import models as md
 from textsignal.operators import similarity as sim
 from textsignal.operators import threads as th
-from textsignal.operators.term_bayes import fit_term_bayes
+from textsignal.operators.term_bayes import bayes_fold_scores, fit_term_bayes
 from textsignal.operators.tuning import cross_validate, fold_scores
 from textsignal.session import run_dir, written
 from textsignal.sources.tables import read_table
@@ -96,16 +96,32 @@ def ngram_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _bigram_counts(spark, folder).select(*DOC_KEY, F.col("term").alias("ngram"), "n")
 
 
+def _features(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """The feature chain, the vectors of all documents, and their counts of vocabulary terms."""
+    counts = _term_counts(spark, folder)
+    vocab = _train_vocabulary(counts)
+    terms = ft.vocabulary_terms(vocab)
+    vectors = ft.document_vectors(documents(spark, folder), counts, terms, DOC_KEY)
+    known = counts.join(vocab.select("term"), "term").select(*DOC_KEY, "term", "n")
+    return ft.feature_chain(terms), written(vectors, "document_vectors"), known
+
+
 def featurized_documents(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame]:
     """The feature chain fitted on training documents, and the vectors of all documents.
 
     Vectors are built from term counts, so no day is held as one text. They are written once:
     every fit reads them several times.
     """
-    counts = _term_counts(spark, folder)
-    terms = ft.vocabulary_terms(_train_vocabulary(counts))
-    vectors = ft.document_vectors(documents(spark, folder), counts, terms, DOC_KEY)
-    return ft.feature_chain(terms), written(vectors, "document_vectors")
+    return _features(spark, folder)[:2]
+
+
+def _fold_scores(
+    name: str, train: DataFrame, counts: DataFrame | None
+) -> list[tuple[float, int, float | None]]:
+    """Cross-validation scores of a model; with term counts, those of naive Bayes need no fits."""
+    if name == "naive_bayes" and counts is not None:
+        return bayes_fold_scores(train, counts, DOC_KEY, md.MODELS[name][3])
+    return fold_scores(name, train)
 
 
 def feature_chain(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,8 +222,11 @@ def _grid_frame(spark: SparkSession, model_name: str, result) -> DataFrame:
 
 def _cv_query(model_name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        with _cached(featurized_documents(spark, folder)[1]) as featurized:
-            result = cross_validate(model_name, _train(featurized), _test(featurized))
+        _, vectors, counts = _features(spark, folder)
+        with _cached(vectors) as featurized:
+            train = _train(featurized)
+            scores = _fold_scores(model_name, train, counts)
+            result = cross_validate(model_name, train, _test(featurized), scores=scores)
         return _grid_frame(spark, model_name, result)
 
     run.__name__ = f"cv_{model_name}"
@@ -227,11 +246,12 @@ def classifier_cv_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     ``n`` is the number of held-out documents; ``auc`` is NULL when they lack a class.
     """
-    with _cached(featurized_documents(spark, folder)[1]) as featurized:
+    _, vectors, counts = _features(spark, folder)
+    with _cached(vectors) as featurized:
         train = _train(featurized)
         held_out = {row["fold"]: row["n"] for row in train.groupBy("fold").agg(F.count("*").alias("n")).collect()}
         with ThreadPoolExecutor(max_workers=len(md.MODELS)) as pool:
-            found = dict(zip(md.MODELS, pool.map(lambda name: fold_scores(name, train), md.MODELS)))
+            found = dict(zip(md.MODELS, pool.map(lambda name: _fold_scores(name, train, counts), md.MODELS)))
     rows = [
         (name, float(value), fold, held_out.get(fold, 0), auc)
         for name, scores in found.items()
@@ -241,7 +261,11 @@ def classifier_cv_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_classifier_suite(
-    spark: SparkSession, chain: PipelineModel, featurized: DataFrame, out: str
+    spark: SparkSession,
+    chain: PipelineModel,
+    featurized: DataFrame,
+    out: str,
+    counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Tune and refit the five models, score the test side, save everything.
 
@@ -251,7 +275,7 @@ def run_classifier_suite(
     chain.write().save(f"{out}/feature_chain")
 
     def tune(name: str, train: DataFrame, test: DataFrame):
-        result = cross_validate(name, train, test)
+        result = cross_validate(name, train, test, scores=_fold_scores(name, train, counts))
         result.best_model.write().save(f"{out}/models/{name}")
         row = result.best_model.transform(test).agg(
             F.count(F.lit(1)).alias("n"),
@@ -283,8 +307,9 @@ def run_classifier_suite(
 
 def post_classifier_suite_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whole classifier job on the topic documents; returns one summary row per model."""
+    chain, featurized, counts = _features(spark, folder)
     summary, _ = run_classifier_suite(
-        spark, *featurized_documents(spark, folder), run_dir(spark, "post_classifier_suite")
+        spark, chain, featurized, run_dir(spark, "post_classifier_suite"), counts
     )
     return summary
 
