@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsignal.functions.dates import utc_date
+from textsignal.functions.numeric import usable_double
 from textsignal.operators import market as mk
+from textsignal.operators.threads import direction_label
 from textsignal.plans.forum import posts_by_day
 from textsignal.session import run_dir
 from textsignal.sources.tables import PRICE_QUOTES_SCHEMA, read_table
@@ -56,6 +59,31 @@ def index_move_labels(spark: SparkSession, folder: str) -> DataFrame:
     return mk.index_moves(read_table(spark, folder, "index_quotes"))
 
 
+def attached_move_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the index moves attached to forum rows against the stored closes, per UTC day.
+
+    All training labels come from the attached moves. ``conflicts`` counts the rows whose direction
+    differs from that of the stored move. Rows are added up per day before the stored moves join them.
+    """
+    posts = read_table(spark, folder, "forum_posts").where(F.col("timestamp").isNotNull())
+    rows = posts.select("_c0", utc_date(F.col("timestamp")).alias("day"), "sp500").dropDuplicates(["_c0"])
+    usable = F.when(usable_double(F.col("sp500")), F.col("sp500"))
+    label = direction_label(F.col("sp500"))
+    days = rows.groupBy("day").agg(
+        F.count("*").alias("posts"),
+        (F.count("*") - F.count(usable)).alias("missing"),
+        F.min(usable).alias("low"),
+        F.max(usable).alias("high"),
+        F.count_if(label == 1).alias("_up"),
+        F.count_if(label == 0).alias("_down"),
+    )
+    stored = index_move_labels(spark, folder).select(F.col("trade_date").alias("day"), "move", "label")
+    conflicts = F.when(F.col("label") == 1, F.col("_down")).when(F.col("label") == 0, F.col("_up")).otherwise(0)
+    return days.join(stored, "day", "left").select(
+        "day", "posts", "missing", "low", "high", F.col("move").alias("stored_move"), conflicts.alias("conflicts")
+    )
+
+
 def posts_with_moves(spark: SparkSession, folder: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
     """Every dated forum row with the symbol's change on its UTC day (NULL when no bar)."""
     changes = mk.price_changes(mk.latest_bars(_quotes(spark, folder).where(F.col("symbol") == symbol)))

@@ -81,3 +81,15 @@ SELECT d.symbol,
          AS missing
 FROM days d
 """
+
+ATTACHED_MOVE_AUDIT_SQL = INDEX_MOVES_CTE + """,
+posts AS (
+  SELECT DISTINCT _c0, CAST(timezone('UTC', timestamp) AS DATE) AS day,
+         CASE WHEN NOT isnan(sp500) THEN sp500 END AS move
+  FROM forum_posts WHERE timestamp IS NOT NULL
+)
+SELECT p.day, CAST(count(*) AS BIGINT) AS posts, CAST(count(*) - count(p.move) AS BIGINT) AS missing,
+       min(p.move) AS low, max(p.move) AS high, any_value(m.move) AS stored_move,
+       CAST(count(*) FILTER (WHERE (p.move > 0) <> (m.move > 0)) AS BIGINT) AS conflicts
+FROM posts p LEFT JOIN index_moves m ON m.trade_date = p.day GROUP BY p.day
+"""

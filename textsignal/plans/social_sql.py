@@ -197,3 +197,22 @@ SELECT t.day, t.cashtag, t.posts, t.positive, t.negative,
        c.change_pct
 FROM per_tag t LEFT JOIN changes c ON c.symbol = substr(t.cashtag, 2) AND c.trade_date = t.day
 """
+
+AUTHOR_CALL_ACCURACY_SQL = CASHTAG_CTE + """,
+own_posts AS (SELECT DISTINCT tweet_id, user_handle FROM tweets WHERE retweet_of IS NULL),
+calls AS (
+  SELECT o.user_handle, p.day, p.positive > p.negative AS up,
+         substr(unnest(list_distinct(list_filter(regexp_extract_all(p.text, '\\$[A-Za-z]+'),
+                                                 lambda t: regexp_full_match(t, '\\$[A-Z]{1,5}')))), 2) AS symbol
+  FROM post_polarity p JOIN own_posts o ON o.tweet_id = p.tweet_id
+  WHERE p.positive <> p.negative
+),
+outcomes AS (
+  SELECT c.user_handle, c.up, x.change_pct
+  FROM calls c ASOF JOIN changes x ON x.symbol = c.symbol AND c.day < x.trade_date
+)
+SELECT user_handle, CAST(count(*) AS BIGINT) AS calls,
+       CAST(count(*) FILTER (WHERE up = (change_pct > 0)) AS BIGINT) AS correct,
+       count(*) FILTER (WHERE up = (change_pct > 0)) / count(*) AS accuracy
+FROM outcomes WHERE change_pct <> 0 GROUP BY user_handle
+"""
