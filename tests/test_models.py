@@ -9,6 +9,7 @@ from textsignal.functions.hashing import fold_of, split_side
 from textsignal.operators import features as ft
 from textsignal.operators import metrics
 from textsignal.operators import models as md
+from textsignal.operators.forecast import backtest
 from textsignal.operators.tuning import cross_validate
 
 KEY = ["date_stock", "move"]
@@ -82,3 +83,13 @@ def test_tuning_varies_only_its_own_parameter(featurized, name):
     assert len(result.fold_scores) == 3 * len(result.grid)
     with pytest.raises(TypeError):
         md.MODELS["random_forest"][0](smoothing=1.0)
+
+
+def test_backtest_of_rises_falls_and_no_days(spark):
+    rows = [(3, 10.0, 1.0), (1, -50.0, 0.0), (2, 20.0, 1.0), (4, -10.0, 1.0), (5, None, 1.0)]
+    frame = spark.createDataFrame(rows, "at int, move double, prediction double")
+    found = {r.strategy: [round(v, 9) for v in r[1:]] for r in backtest(frame, "at").collect()}
+    followed, held = 1.2 * 1.1 * 0.9, 0.5 * 1.2 * 1.1 * 0.9
+    assert found["forecast"] == [4, 3, round(100 * (followed - 1), 9), 10.0]
+    assert found["hold"] == [4, 4, round(100 * (held - 1), 9), 50.0]
+    assert {tuple(r) for r in backtest(frame.limit(0), "at").collect()} == {("forecast", 0, 0, 0, 0), ("hold", 0, 0, 0, 0)}
