@@ -9,7 +9,7 @@ word scores (0 for words outside V); a positive sum predicts an up day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsignal.functions.numeric import clip, log_ratio, share
@@ -42,19 +42,19 @@ def frequent_words(counts: DataFrame, above: int = 100) -> DataFrame:
 def class_shares(frequent: DataFrame) -> DataFrame:
     """Each word's up and down counts as a percentage of its class total over ``frequent``.
 
-    The counts are written once, and the class totals are observed on the way, so the words
-    behind them are not counted again. A share is NULL when its class total is 0.
+    The counts are written first, and the class totals are taken from them, so the words behind
+    them are not counted again. A share is NULL when its class total is 0.
     """
-    totals = Observation()
-    sums = [F.sum(name).alias(name) for name in ("up", "down")]
-    counts = written(frequent.observe(totals, *sums), "word_counts")
+    counts = written(frequent, "word_counts")
+    up_total = counts.select(F.sum("up")).scalar()
+    down_total = counts.select(F.sum("down")).scalar()
     return counts.select(
         "word",
         "up",
         "down",
         "total",
-        share(F.col("up"), F.lit(totals.get["up"])).alias("up_share"),
-        share(F.col("down"), F.lit(totals.get["down"])).alias("down_share"),
+        share(F.col("up"), up_total).alias("up_share"),
+        share(F.col("down"), down_total).alias("down_share"),
     )
 
 
