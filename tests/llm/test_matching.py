@@ -119,6 +119,34 @@ def _passages(docs, items, n):
         yield doc, len(words), len(hit), sorted(held)
 
 
+def _longest(words, items, n):
+    """Matches of at least n words that can't grow and lie in no other one."""
+    found = set()
+    for item in items:
+        for a, b in itertools.product(range(len(words)), range(len(item))):
+            size = 0
+            while a + size < len(words) and b + size < len(item) and words[a + size] == item[b + size]:
+                size += 1
+            if size >= n:
+                found.add((a, size))
+    return sorted((a, s) for a, s in found if not any((c, t) != (a, s) and c <= a and a + s <= c + t for c, t in found))
+
+
+def test_passages_are_the_longest_matches_and_name_their_place(spark):
+    rng = random.Random(4)
+    draw = lambda k: rng.choices("the a of go".split(), k=k)
+    items = {f"i{n}": draw(rng.randint(5, 30)) for n in range(9)} | {"copy": ["the"] * 40}
+    texts = [draw(rng.randint(0, 60)) for _ in range(40)] + [["x", *items["i3"], *items["i4"], "y"], ["the"] * 90]
+    docs = spark.createDataFrame([(i, " ".join(t), "old") for i, t in enumerate(texts)], "doc_id int, text string, benchmark string")
+    rows = [(i, " ".join(t)) for i, t in items.items()]
+    found = decontamination.benchmark_matches(docs, spark.createDataFrame(rows, "item_id string, text string"), 5)
+    for row in found.collect():
+        words, passages = texts[row.doc_id], row.benchmark.passages
+        assert [(p.start, p.length) for p in passages] == _longest(words, items.values(), 5)
+        for p in passages:
+            assert items[p["item"]][p.item_start : p.item_start + p.length] == words[p.start : p.start + p.length]
+
+
 @pytest.mark.parametrize("batch", [1 << 24, 40])
 def test_benchmark_matches_equal_brute_force(spark, monkeypatch, batch):
     monkeypatch.setattr(decontamination, "ITEM_BATCH", batch)
