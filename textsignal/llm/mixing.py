@@ -1,9 +1,11 @@
 """Mix sources to target weights by weighted fair queueing.
 
 Every source hands out its documents in a shuffled order fixed by a hash of their key, and starts
-over when it has none left. A copy's virtual finish time is the source's words handed out so far,
-the copy included, divided by the source's target. The mix is the copies in order of finish time,
-cut where their words reach the budget.
+over when it has none left. A copy's virtual finish time is the source's words handed out by then,
+divided by the source's target. The mix is the copies in order of finish time, cut where their words
+reach the budget. A copy counts as finished once half of its words are out. All copies finished by
+time 1 are taken even if long texts then exceed the budget a little, so that a text too long to fit goes in
+where that brings its source nearer to the target.
 
 The hash order makes the result small to state: for each pass over a source, all documents up to
 some hash are in the mix. So only (source, hash, size) is ever shuffled, and documents are matched
@@ -19,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textsignal.llm.tables import stored
+from textsignal.llm.tables import packed, stored, unpacked
 
 #: No document is repeated more often than this.
 MAX_REPEATS = 3
@@ -105,15 +107,16 @@ def mix_sources(
     ``source_size``, ``target`` (words its source should give) and ``repeats`` (0 to
     ``max_repeats``). Documents without a source form a source of their own. A document without
     words has no effect on the mix; it is repeated like its neighbours in the shuffled order.
-    Rows that repeat a key are treated alike. Reruns give the same mix.
+    Rows that repeat a key are treated alike. Reruns give the same mix. All columns stay, but one
+    called ``mix`` gives way.
     """
     order = F.xxhash64(F.col(key), F.lit(seed))
-    rows = stored(
-        docs.select(
-            F.col(source).alias("source"), order.alias("order"), word_count(F.col(text)).alias("size")
-        ),
-        "mix_sizes",
-    )
+    columns = [
+        F.col(source).alias("source"),
+        order.alias("order"),
+        word_count(F.col(text)).alias("size"),
+    ]
+    rows = stored(docs.select(*columns), "mix_sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(repeated_weights(sizes, weights), max_repeats), "mix_targets")
     budget = sizes.agg(F.sum("source_size")).first()[0] or 0
@@ -122,6 +125,7 @@ def mix_sources(
     handed_out = _running_total(rows, "size", ["source"], "order", place)
     known = targets.where("target > 0").withColumnRenamed("source", "_source")
     passes = F.least(F.lit(max_repeats), F.floor(F.col("target") / F.col("source_size")) + 1)
+    out_by_then = (F.col("pass") - 1) * F.col("source_size") + F.col("total") - F.col("size") / 2
     copies = stored(
         handed_out.join(known, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("pass", F.explode(F.sequence(F.lit(1), passes.cast("int"))))
@@ -130,15 +134,13 @@ def mix_sources(
             "order",
             "size",
             "pass",
-            (((F.col("pass") - 1) * F.col("source_size") + F.col("total")) / F.col("target")).alias(
-                "finish"
-            ),
+            (out_by_then / F.col("target")).alias("finish"),
         ),
         "mix_copies",
     )
     in_order = _running_total(copies, "size", [], "finish", F.col("finish") / (F.col("finish") + 1))
     cuts = (
-        in_order.where(F.col("total") <= budget)
+        in_order.where((F.col("total") <= budget) | (F.col("finish") <= 1))
         .groupBy("source", "pass")
         .agg(F.max("order").alias("upto"))
         .groupBy(F.col("source").alias("_source"))
@@ -150,9 +152,9 @@ def mix_sources(
         ),
         "mix_plan",
     )
-    taken = F.filter(F.coalesce("_upto", F.array().cast("array<long>")), lambda upto: upto >= order)
-    mix = F.struct(
-        word_count(F.col(text)).alias("size"), "source_size", "target", F.size(taken).alias("repeats")
+    taken = F.filter(
+        F.coalesce("_upto", F.array().cast("array<long>")), lambda upto: upto >= F.col("order")
     )
-    same_source = docs[source].eqNullSafe(plan["_source"])
-    return docs.join(plan, same_source).withColumn("mix", mix).select(*docs.columns, "mix")
+    mix = F.struct("size", "source_size", "target", F.size(taken).alias("repeats"))
+    mixed = packed(docs, *columns).join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    return unpacked(mixed, "mix", mix)
