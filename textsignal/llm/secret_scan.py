@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.llm.tables import packed, unpacked
+
 ASSIGNED = (
     r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -64,7 +66,8 @@ def fit_randomness(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random to ordinary, of each character following another.
 
     Entry ``128 * a + b`` is for ASCII codes a and b. Counts start at one half, so that with
-    few samples, or none, the ratios stay near zero.
+    few samples, or none, the ratios stay near zero. Pairs with one of ``+/=`` tell nothing, because
+    ordinary identifiers never hold them but paths and formulas do; their ratio is zero.
     """
     at = F.explode(F.sequence(F.lit(1), F.length("token") - 1))
     pairs = (
@@ -79,7 +82,7 @@ def fit_randomness(samples: DataFrame) -> list[float]:
     )
     counts = {row.pair: (row.random, row.ordinary) for row in pairs.collect()}
     ratios = [0.0] * (_CODES * _CODES)
-    alphabet = [chr(c) for c in range(_CODES) if chr(c).isalnum() or chr(c) in "+/_=-"]
+    alphabet = [chr(c) for c in range(_CODES) if chr(c).isalnum() or chr(c) in "_-"]
     for a in alphabet:
         of_a = [counts.get(a + b, (0, 0)) for b in alphabet]
         random, ordinary = (sum(c[k] for c in of_a) + len(alphabet) / 2 for k in (0, 1))
@@ -202,33 +205,39 @@ def _rule_spans(text: Column, rank: int) -> Column:
     return _spans(text, pattern, rank, F.transform(values, lambda v: F.length(v) >= least))
 
 
-def find_secrets(
-    docs: DataFrame, ratios: list[float], text: str = "text", threshold: float = THRESHOLD
-) -> DataFrame:
-    """``docs`` with a column ``secrets``: an array of (kind, start, end), sorted by start.
+def secrets_in(text: Column, ratios: list[float], threshold: float = THRESHOLD) -> Column:
+    """Array of (kind, start, end), sorted by start, with the secrets of a text.
 
     Positions count code points and the end is exclusive. Kinds are those of ``RULES``, whose
     spans may overlap each other, and ``random`` for tokens that no rule touches. A null text has
     no secrets.
     """
     names = [name for name, *_ in RULES] + [RANDOM]
-    content = F.coalesce(F.col(text), F.lit(""))
+    content = F.coalesce(text, F.lit(""))
     tokens = F.regexp_extract_all(content, F.lit(TOKEN), F.lit(0))
     likely = F.transform(tokens, lambda t: randomness(t, ratios) >= threshold)
     by_rule = [_rule_spans(content, rank) for rank in range(len(RULES))]
     spans = F.array_sort(F.concat(*by_rule, _spans(content, TOKEN, len(RULES), likely)))
     kinds = F.array(*[F.lit(name) for name in names])
-    return docs.withColumn(
-        "secrets",
-        F.transform(
-            _without_touched(spans),
-            lambda s: F.struct(
-                F.get(kinds, s["rank"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")
-            ),
+    return F.transform(
+        _without_touched(spans),
+        lambda s: F.struct(
+            F.get(kinds, s["rank"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")
         ),
     )
 
 
+def find_secrets(
+    docs: DataFrame, ratios: list[float], text: str = "text", threshold: float = THRESHOLD
+) -> DataFrame:
+    """``docs`` with a column ``secrets``, as ``secrets_in`` gives them.
+
+    All rows and columns stay, but a column called ``secrets`` gives way.
+    """
+    held = packed(docs, F.col(text).alias("text"))
+    return unpacked(held, "secrets", secrets_in(F.col("text"), ratios, threshold))
+
+
 def redact_secrets(
     docs: DataFrame, ratios: list[float], text: str = "text", mark: str = "[REDACTED]"
 ) -> DataFrame:
@@ -236,7 +245,7 @@ def redact_secrets(
 
     Overlapping secrets become one mark. Texts without secrets, null ones too, are unchanged.
     """
-    content = F.col(text)
+    content = F.col("text")
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("texts"))
 
     def cut_part(seen: Column, part: Column) -> Column:
@@ -271,7 +280,8 @@ def redact_secrets(
         cut_part,
         lambda seen: F.concat(F.array_join(seen["texts"], ""), F.substr(content, seen["at"] + 1)),
     )
-    found = find_secrets(docs, ratios, text)
-    return found.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(content)).drop(
-        "secrets"
+    found = packed(docs, F.col(text).alias("text")).withColumn("secrets", secrets_in(content, ratios))
+    redacted = F.when(F.size("secrets") > 0, clean).otherwise(content)
+    return found.select(
+        *[(redacted if name == text else F.col("row")[name]).alias(name) for name in docs.columns]
     )
