@@ -48,9 +48,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that the weighted mix takes, with how often it repeats them."""
-    mixed = mixing.mix_sources(docs, SOURCE_WEIGHTS)
-    return mixed.select(*docs.columns, F.col("mix.repeats").alias("repeats")).where("repeats > 0")
+    """Keep the documents that the weighted mix takes, with how often it repeats them.
+
+    Columns called ``mix`` or ``repeats`` give way to the new column ``repeats``.
+    """
+    mixed = mixing.mix_sources(docs, SOURCE_WEIGHTS).where("mix.repeats > 0")
+    kept = [F.col(f"`{name}`") for name in docs.columns if name.lower() not in ("mix", "repeats")]
+    return mixed.select(*kept, F.col("mix.repeats").alias("repeats"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

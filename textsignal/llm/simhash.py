@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textsignal.llm.components import connected_components
-from textsignal.llm.tables import stored
+from textsignal.llm.tables import packed, stored
 
 SEED = 42
 #: Members of one key up to which comparing all pairs makes fewer rows than going by middles.
@@ -192,20 +192,21 @@ def drop_near_duplicates(
     """
     groups = _grouped(docs, shingle, max_distance, text, key).where("id IS NOT NULL")
     # Few ids go and fewer repeat, so the texts are matched to these small tables in place.
-    per_key = groups.groupBy(F.col("id").alias(key)).agg(
+    per_key = groups.groupBy("id").agg(
         F.count("*").alias("rows"),
         F.array_sort(F.collect_set(F.when(F.col("chosen"), F.col("fp")))).alias("chosen"),
     )
-    dropped = stored(per_key.where("size(chosen) = 0").select(key), "simhash_dropped")
+    dropped = stored(per_key.where("size(chosen) = 0").select("id"), "simhash_dropped")
     repeated = stored(
-        per_key.where("size(chosen) > 0 AND rows > 1").select(key, F.explode("chosen").alias("_fp")),
+        per_key.where("size(chosen) > 0 AND rows > 1").select("id", F.explode("chosen").alias("fp")),
         "simhash_repeated",
     )
-    single = docs.join(dropped.unionByName(repeated.select(key)), key, "left_anti")
+    held = packed(docs, F.col(key).alias("id"))
+    single = held.join(dropped.unionByName(repeated.select("id")), "id", "left_anti")
     first = (
-        docs.join(repeated.select(key), key, "left_semi")
-        .withColumn("_fp", fingerprint(F.col(text), shingle))
-        .join(repeated, [key, "_fp"], "left_semi")
-        .dropDuplicates([key, "_fp"])
+        held.join(repeated.select("id"), "id", "left_semi")
+        .withColumn("fp", fingerprint(F.col("row")[text], shingle))
+        .join(repeated, ["id", "fp"], "left_semi")
+        .dropDuplicates(["id", "fp"])
     )
-    return single.unionByName(first.select(*docs.columns)).select(*docs.columns)
+    return single.select("row.*").unionByName(first.select("row.*"))
