@@ -67,6 +67,18 @@ def test_groups_equal_brute_force(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_groups_need_no_broadcast_table(spark, texts):
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    want = sorted(simhash.near_duplicate_groups(docs, shingle=4).collect())
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1b")
+    try:
+        assert sorted(simhash.near_duplicate_groups(docs, shingle=4).collect()) == want
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_a_repeated_key_keeps_each_of_its_unique_texts(spark):
     a, b = "river stone light window garden", "paper morning silver market quiet"
     rows = [(3, a), (5, a), (5, b), (5, b), (7, a), (8, "one"), (8, "two"), (None, b)]
