@@ -79,6 +79,14 @@ def test_groups_need_no_broadcast_table(spark, texts):
         spark.conf.set(limit, before)
 
 
+def test_ids_of_dropped_copies_are_not_broadcast(spark, texts):
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs, shingle=4)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "LeftAnti" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_a_repeated_key_keeps_each_of_its_unique_texts(spark):
     a, b = "river stone light window garden", "paper morning silver market quiet"
     rows = [(3, a), (5, a), (5, b), (5, b), (7, a), (8, "one"), (8, "two"), (None, b)]
