@@ -58,6 +58,17 @@ def test_grid_pairs_are_exact_and_grid_independent(spark, test_sets, train_sets)
     assert got == want
 
 
+def test_word_sets_hold_no_table_of_all_words(spark):
+    rows = [("A", "2010-01-01", 1, "train", w) for w in ("oil", "oil", "war", "the")]
+    tokens = spark.createDataFrame(rows, "edition string, day string, label int, side string, word string")
+    vocab = spark.createDataFrame([("oil", 2), ("war", 1)], "word string, idx long")
+    sets = sim.word_sets(tokens, vocab)
+    assert [r.ids for r in sets.collect()] == [[1, 2]]
+    # Only the collected sets are aggregated, not the words before they meet the vocabulary.
+    plan = sets._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1
+
+
 @SETTINGS
 @given(st.sets(words, min_size=1, max_size=80), st.sets(words, max_size=80))
 def test_bloom_filter_has_no_false_negatives(spark, members, others):
