@@ -2,6 +2,8 @@
 
 import string
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -58,6 +60,19 @@ def test_grid_pairs_are_exact_and_grid_independent(spark, test_sets, train_sets)
     assert got == want
 
 
+def test_search_work_follows_the_pairs_and_not_the_vocabulary(spark):
+    # Made-up sets of a few common and many rare words, so that both ways of counting are used.
+    rng = np.random.default_rng(4)
+    ids = [np.unique(np.append(rng.integers(0, 9, 4), rng.integers(9, 3000, 20))) for _ in range(130)]
+    test, train = pa.array(ids[:30]), pa.array(ids[30:])
+    found = np.array(list(sim._common_words(test, train)))
+    assert found.tolist() == [[len(np.intersect1d(a, b)) for b in ids[30:]] for a in ids[:30]]
+    sets = _sets_frame(spark, [{1, 2}, {3}], [{1}, {2, 3}, {4}])
+    # A small input is one cell: no document is copied.
+    assert sim._blocks(sets, *sim.CELL_PAIRS) == (1, 1)
+    assert sorted(sim.nearest(sets).collect()) == sorted(sim.nearest(sets, 3).collect())
+
+
 def test_word_sets_hold_no_table_of_all_words(spark):
     rows = [("A", "2010-01-01", 1, "train", w) for w in ("oil", "oil", "war", "the")]
     tokens = spark.createDataFrame(rows, "edition string, day string, label int, side string, word string")
