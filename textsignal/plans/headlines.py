@@ -212,7 +212,7 @@ def jaccard_nearest(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest-day predictions, one row per tied pair."""
     sets = _word_sets(spark, folder)
-    return sim.predictions(sim.nearest(sets, sim.grid_size(spark)))
+    return sim.predictions(sim.nearest(sets))
 
 
 def jaccard_accuracy(spark: SparkSession, folder: str) -> DataFrame:
