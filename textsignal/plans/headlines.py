@@ -224,7 +224,7 @@ def jaccard_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_first_tie(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest-day prediction with one neighbour: the earliest tied training document."""
     sets = _word_sets(spark, folder)
-    return sim.nearest_first(sets, sim.grid_size(spark))
+    return sim.nearest_first(sets)
 
 
 # ---------------------------------------------------------------- whole jobs
