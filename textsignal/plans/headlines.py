@@ -218,7 +218,7 @@ def jaccard_predict(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest-day accuracy per tied pair, with pair and test-document counts."""
     sets = _word_sets(spark, folder)
-    return sim.pair_accuracy(sim.predictions(sim.nearest(sets, sim.grid_size(spark))))
+    return sim.pair_accuracy(sim.predictions(sim.nearest(sets)))
 
 
 def jaccard_first_tie(spark: SparkSession, folder: str) -> DataFrame:
