@@ -270,7 +270,7 @@ def run_nearest_day_job(spark: SparkSession, headlines: DataFrame, out: str) ->
     vocab = sim.vocabulary_index(sim.class_vocabulary(hl.train_tokens(tokens)))
     vocab.write.mode("errorifexists").parquet(f"{out}/vocabulary")
     vocab = spark.read.parquet(f"{out}/vocabulary")
-    pairs = sim.nearest(sim.word_sets(tokens, vocab), sim.grid_size(spark))
+    pairs = sim.nearest(sim.word_sets(hl.tokens(headlines, once=True), vocab))
     preds = pairs.select(
         *KEY,
         "train_edition",
