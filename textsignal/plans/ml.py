@@ -337,9 +337,8 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         lx.document_scores(lx.token_scores(hl.test_tokens(tokens), lexicon), hl.DOC_KEY)
     ).select("label", "prediction")
     vocab = sim.vocabulary_index(sim.class_vocabulary(hl.train_tokens(tokens)))
-    nearest_day = sim.predictions(
-        sim.nearest(sim.word_sets(tokens, vocab), sim.grid_size(spark))
-    ).select("label", "prediction")
+    sets = sim.word_sets(hl.tokens(headlines, once=True), vocab)
+    nearest_day = sim.predictions(sim.nearest(sets)).select("label", "prediction")
     docs = headline_documents(headlines)
     train = docs.where(F.col("side") == "train")
     chain = ft.fit_feature_chain(train, hl.DOC_KEY, text="text")
