@@ -73,6 +73,13 @@ def test_search_work_follows_the_pairs_and_not_the_vocabulary(spark):
     assert sorted(sim.nearest(sets).collect()) == sorted(sim.nearest(sets, 3).collect())
 
 
+def test_all_pairs_are_counted_by_cell(spark):
+    sets = _sets_frame(spark, [{1, 2}, {3}], [{1}, {2, 3}, {4}])
+    pairs = sim.jaccard_pairs(sets)
+    assert "FlatMapCoGroupsInArrow" in pairs._jdf.queryExecution().toString()
+    assert sorted(pairs.collect()) == sorted(sim.jaccard_pairs(sets, 2).collect())
+
+
 def test_word_sets_hold_no_table_of_all_words(spark):
     rows = [("A", "2010-01-01", 1, "train", w) for w in ("oil", "oil", "war", "the")]
     tokens = spark.createDataFrame(rows, "edition string, day string, label int, side string, word string")
