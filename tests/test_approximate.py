@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from textsignal.operators import lsh
 from textsignal.plans import forum, headlines
 
 
@@ -22,6 +23,20 @@ def test_lsh_recall_and_exactness(spark, data_root):
     assert sorted(approx.collect()) == sorted(again.collect())
 
 
+def test_lsh_shuffles_no_candidate_pairs_and_keeps_the_earliest(spark):
+    rows = [("A", "2016-01-01", "test", [1, 2, 3]), ("A", "2016-01-02", "test", [7, 8])]
+    rows += [(e, d, "train", [1, 2, 3]) for e, d in (("C", "2010-01-02"), ("B", "2010-01-02"), ("A", "2010-01-03"))]
+    sets = spark.createDataFrame(rows, "edition string, d string, side string, ids array<bigint>").select(
+        "edition", F.to_date("d").alias("day"), F.lit(1).alias("label"), "side", "ids"
+    )
+    found = lsh.nearest_candidates(sets)
+    assert [(r.edition, str(r.day), r.train_edition, str(r.train_day), r.jaccard) for r in found.collect()] == [
+        ("A", "2016-01-01", "B", "2010-01-02", 1.0)
+    ]
+    # Candidates are found and scored within a cell, not joined pair by pair.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_bloom_filter_keeps_every_thread_row_and_whole_threads(spark, data_root):
     folder = f"{data_root}/sf0.01"
     exact = forum.thread_filter(spark, folder)

@@ -69,7 +69,7 @@ def test_search_work_follows_the_pairs_and_not_the_vocabulary(spark):
     assert found.tolist() == [[len(np.intersect1d(a, b)) for b in ids[30:]] for a in ids[:30]]
     sets = _sets_frame(spark, [{1, 2}, {3}], [{1}, {2, 3}, {4}])
     # A small input is one cell: no document is copied.
-    assert sim._blocks(sets, *sim.CELL_PAIRS) == (1, 1)
+    assert sim.grid_blocks(sets, *sim.CELL_PAIRS) == (1, 1)
     assert sorted(sim.nearest(sets).collect()) == sorted(sim.nearest(sets, 3).collect())
 
 

@@ -3,9 +3,10 @@
 Each word-id set gets ``bands * rows`` MinHash values (Broder 1997), from
 hash functions ``(a x + b) mod p`` drawn with a fixed seed, all computed as
 column expressions. Documents that agree on all ``rows`` values of some band
-become candidates (an equi-join on band and bucket); every candidate pair is
-scored with its exact Jaccard similarity, and each test document keeps its best
-candidate. A pair of similarity J is a candidate with probability
+become candidates; every candidate pair is scored with its exact Jaccard similarity,
+and each test document keeps its best candidate. Documents meet in the cells of a grid,
+where candidates are found and scored at once, so that no candidate pair is shuffled and
+a crowded bucket is spread over the grid. A pair of similarity J is a candidate with probability
 1 - (1 - J^rows)^bands: with 100 bands of 5 rows, 0.96 at J = 0.5, 0.03 at J = 0.2.
 """
 
@@ -15,10 +16,13 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textsignal.operators.similarity import CELL_PAIRS, grid, grid_blocks
+
 MERSENNE_PRIME = (1 << 31) - 1
 DOC = ["edition", "day"]
 
@@ -49,39 +53,69 @@ def minhash_signature(count: int, seed: int):
 
 
 def band_buckets(signature: str, bands: int, rows: int) -> F.Column:
-    """Array of (band, bucket): the hash of each band's ``rows`` MinHash values."""
+    """Array of buckets, one per band: the hash of the band and its ``rows`` MinHash values."""
     mins = F.col(signature)
     band_ids = F.sequence(F.lit(0), F.lit(bands - 1))
-    return F.transform(
-        band_ids,
-        lambda i: F.struct(i.alias("band"), F.xxhash64(F.slice(mins, i * rows + 1, rows)).alias("bucket")),
-    )
+    return F.transform(band_ids, lambda i: F.xxhash64(i, F.slice(mins, i * rows + 1, rows)))
+
+
+def _best_candidates(test: pa.Table, train: pa.Table) -> pa.Table:
+    """Per test document of a cell, the most similar training document that shares a bucket."""
+    # In this order, the first of equally similar documents is the one to keep.
+    train = train.sort_by([("train_day", "ascending"), ("train_edition", "ascending")])
+    a, b = test["a"].combine_chunks(), train["b"].combine_chunks()
+    size_a, size_b = a.value_lengths().to_numpy(), b.value_lengths().to_numpy()
+    ids_a, ids_b = a.flatten().to_numpy(), b.flatten().to_numpy()
+    edges, starts = np.cumsum(size_a) - size_a, np.cumsum(size_b) - size_b
+    buckets = train["buckets"].combine_chunks()
+    doc = np.repeat(np.arange(len(train)), buckets.value_lengths().to_numpy())
+    buckets = buckets.flatten().to_numpy()
+    order = np.argsort(buckets, kind="stable")
+    buckets, doc = buckets[order], doc[order]
+    wanted = test["buckets"].combine_chunks().flatten().to_numpy().reshape(len(test), -1)
+    own = np.zeros(max(ids_a.max(initial=0), ids_b.max(initial=0)) + 1, dtype=np.int32)
+    rows, found, scores = [], [], []
+    for i in range(len(test)):
+        first, last = (np.searchsorted(buckets, wanted[i], side) for side in ("left", "right"))
+        parts = [doc[x:y] for x, y in zip(first.tolist(), last.tolist()) if x < y]
+        if not parts:
+            continue
+        near = np.unique(np.concatenate(parts))
+        sizes = size_b[near]
+        ends = np.cumsum(sizes)
+        at = np.repeat(starts[near] - (ends - sizes), sizes) + np.arange(ends[-1])
+        mine = ids_a[edges[i] : edges[i] + size_a[i]]
+        own[mine] = 1
+        common = np.add.reduceat(own[ids_b[at]], ends - sizes)
+        own[mine] = 0
+        jaccard = common / (size_a[i] + sizes - common)
+        best = int(jaccard.argmax())
+        rows.append(i)
+        found.append(near[best])
+        scores.append(jaccard[best])
+    pairs = test.select(DOC).take(pa.array(rows, pa.int64()))
+    for name in ("train_edition", "train_day"):
+        pairs = pairs.append_column(name, train[name].take(pa.array(found, pa.int64())))
+    return pairs.append_column("jaccard", pa.array(scores, pa.float64()))
 
 
 def nearest_candidates(sets: DataFrame, bands: int = 100, rows: int = 5, seed: int = 7) -> DataFrame:
     """Per test document, the best training document among its LSH candidates.
 
     Output: edition, day, train_edition, train_day, jaccard (exact for that pair);
-    ties go to the earliest training day, then the smallest edition. Buckets carry
-    only document keys; candidate pairs are de-duplicated across bands before the
-    word sets are joined back for exact scoring.
+    ties go to the earliest training day, then the smallest edition. ``sets`` is read
+    more than once, so it should be a stored table.
     """
     signed = sets.withColumn("sig", minhash_signature(bands * rows, seed)(F.col("ids")))
-    keyed = signed.select(*DOC, "side", F.explode(band_buckets("sig", bands, rows)).alias("bb"))
-    test = keyed.where(F.col("side") == "test").select(*DOC, "bb")
-    train = keyed.where(F.col("side") == "train").select(
-        F.col("edition").alias("train_edition"), F.col("day").alias("train_day"), "bb"
-    )
-    candidates = test.join(train, "bb").select(*DOC, "train_edition", "train_day").distinct()
-    test_sets = sets.where(F.col("side") == "test").select(*DOC, F.col("ids").alias("a"))
-    train_sets = sets.where(F.col("side") == "train").select(
-        F.col("edition").alias("train_edition"), F.col("day").alias("train_day"), F.col("ids").alias("b")
-    )
-    pairs = candidates.join(test_sets, DOC).join(train_sets, ["train_edition", "train_day"])
-    inter = F.size(F.array_intersect("a", "b"))
-    jaccard = inter.cast("double") / (F.size("a") + F.size("b") - inter).cast("double")
-    best = pairs.groupBy(*DOC).agg(
-        F.min(F.struct((-jaccard).alias("neg"), "train_day", "train_edition")).alias("m")
+    keyed = signed.withColumn("buckets", band_buckets("sig", bands, rows)).drop("sig")
+    test, train = grid(keyed, *grid_blocks(sets, *CELL_PAIRS), "buckets")
+    schema = T.StructType([*(test.schema[c] for c in DOC), train.schema["train_edition"], train.schema["train_day"]])
+    best = (
+        test.groupBy("cell")
+        .cogroup(train.groupBy("cell"))
+        .applyInArrow(_best_candidates, schema.add("jaccard", "double"))
+        .groupBy(*DOC)
+        .agg(F.min(F.struct((-F.col("jaccard")).alias("neg"), "train_day", "train_edition")).alias("m"))
     )
     return best.select(
         *DOC,
