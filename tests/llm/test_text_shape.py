@@ -3,9 +3,11 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from textsignal.llm import divergence, queries
@@ -179,6 +181,27 @@ def test_source_differences_of_odd_rows(spark):
     assert divergence.source_divergence(frame.limit(0)).collect() == []
 
 
+def test_memory_for_counting_terms_does_not_follow_the_batch(monkeypatch):
+    monkeypatch.setattr(divergence, "TEXT_BYTES", 100_000, raising=False)
+
+    def counted(n: int) -> tuple[Counter, int]:
+        texts = ["", "tea " * 50_000, *["the cat sat on the mat " * 50] * n, ""]
+        batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "source": ["a"] * len(texts), "text": texts})
+        found = Counter()
+        tracemalloc.start()
+        for part in divergence._counted(iter([batch, batch.slice(0, 0)])):
+            for row in part.to_pylist():
+                found.update({row["term"]: row["n"], (row["term"], "documents"): row["documents"]})
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found, peak
+
+    few, many = counted(400), counted(8000)
+    assert many[0]["the"] == 800_000 and many[0]["the", "documents"] == 8000
+    assert many[0]["tea"] == 50_000 and many[0]["tea", "documents"] == 1
+    assert many[1] < 2 * few[1]
+
+
 def test_skyband_keeps_terms_with_few_ahead():
     rng = np.random.default_rng(2)
     for size in (1, 40, 3000):
